@@ -277,3 +277,14 @@ MODEL_FAMILY_UNION = f"""
 WITH log AS ({_LOG})
 SELECT row_pos, name, param_seed, param_learning_rate, param_clf__c, success FROM log
 """
+
+TOP_MEAN_DEV_AUC = "WITH " + _SUMMARY + """
+SELECT name, experiment_id, iteration, mean_dev_auc, cnt FROM wide
+ORDER BY mean_dev_auc DESC NULLS LAST, name, experiment_id, iteration LIMIT 20
+"""
+
+LAUNCH_PROGRESS = """
+SELECT name, count(*) AS records, count(*) FILTER (WHERE success) AS successes,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM run_log GROUP BY name
+"""
