@@ -18,7 +18,10 @@ from foldwise.functions.columns import (
     nan_to_null, nan_to_null_array, seed_column, successful,
 )
 
-_EMPTY = F.array().cast(T.ArrayType(T.DoubleType()))
+
+
+def _empty() -> F.Column:
+    return F.array().cast(T.ArrayType(T.DoubleType()))
 
 
 def normalize_metric_names(log: DataFrame) -> DataFrame:
@@ -99,8 +102,8 @@ def unfold_iterations(log: DataFrame, extra: Sequence[str] = (), metrics: Sequen
     def curve(split: int, subset: str, metric: str):
         name = present.get((split, subset, metric))
         if name is None or (split < 0 and subset == "dev"):
-            return _EMPTY
-        return F.coalesce(nan_to_null_array(F.col(f"`{name}`")), _EMPTY)
+            return _empty()
+        return F.coalesce(nan_to_null_array(F.col(f"`{name}`")), _empty())
 
     splits = []
     for split in [-1] + list(range(N_FOLDS)):
