@@ -33,9 +33,10 @@ def fit_data(examples: DataFrame, key: str = "customerID") -> DataFrame:
             .join(examples.select(key, "label"), key))
 
 
-def split_metrics(scored: DataFrame, curve_metrics: Sequence[str], key: str = "customerID") -> DataFrame:
-    """Metrics of scored rows per split, subset and round, as a long table."""
-    group = list(FOLD_GROUP)
+def split_metrics(scored: DataFrame, curve_metrics: Sequence[str], key: str = "customerID",
+                  group: Sequence[str] = FOLD_GROUP) -> DataFrame:
+    """Metrics of scored rows per split, subset and round (or ``group``), as a long table."""
+    group = list(group)
     out = []
     point = M.pointwise_metrics(scored, group)
     for m in ("binary_logloss", "binary_error"):
@@ -123,6 +124,11 @@ def run_records(spark: SparkSession, runs: Sequence[Mapping], evaluate: Callable
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, enumerate(runs)))
+    return records_frame(spark, runs, results)
+
+
+def records_frame(spark: SparkSession, runs: Sequence[Mapping], results) -> DataFrame:
+    """Log records from per-run metric rows: ``results`` holds (run index, rows or None, error)."""
     metric_rows = [r for _, rows, _ in results if rows for r in rows]
     schema = "split int, subset string, iteration int, metric string, value double, run int"
     long = spark.createDataFrame([(r["split"], r["subset"], r["iteration"], r["metric"], r["value"], r["run"])
@@ -162,3 +168,27 @@ def run_records(spark: SparkSession, runs: Sequence[Mapping], evaluate: Callable
         rows.append((i, run["name"], run.get("experiment_id"), err is None, err, *vals))
     ident = spark.createDataFrame(rows, T.StructType(fields))
     return ident.join(packed, "run", "left").orderBy("run").drop("run")
+
+
+def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapping], rounds: int,
+                        splits: Sequence[int] = SPLITS,
+                        curve_metrics: Sequence[str] = ("binary_logloss", "auc", "binary_error",
+                                                        "map_10", "map_100", "map_1000")) -> DataFrame:
+    """Cross-validate every run with the second-order booster, all fits in one batch.
+
+    Model ``run * len(splits) + i`` is run ``run``'s fit of ``splits[i]``.
+    """
+    from foldwise.operators import boosting
+
+    models = [{"model": r * len(splits) + i, "split": sp, "params": run["params"]}
+              for r, run in enumerate(runs) for i, sp in enumerate(splits)]
+    scores, _ = boosting.fit_regularized_boosting(spark, examples, models, rounds)
+    split_of = F.element_at(F.array(*[F.lit(sp) for sp in splits]), (F.col("model") % len(splits)) + 1)
+    scored = scores.withColumn("split", split_of).withColumn("run", (F.col("model") / len(splits)).cast("int"))
+    long = split_metrics(scored, curve_metrics, group=("run", "split", "subset", "iteration"))
+    rows = long.collect()
+    by_run: dict[int, list] = {}
+    for r in rows:
+        by_run.setdefault(r["run"], []).append(r)
+    results = [(i, by_run.get(i, []), None if by_run.get(i) else "no scores") for i in range(len(runs))]
+    return records_frame(spark, runs, results)

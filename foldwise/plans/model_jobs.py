@@ -124,3 +124,86 @@ def replay_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     log = read_log(spark, f"{base_dir.rstrip('/')}/run_log.parquet")
     runs = _logged_parameters(log, F.col("param_clf__c").isNotNull())
     return _write_log(spark, _shared_runs(spark, runs, _logistic_evaluator(fit_table(spark, base_dir))), "replay-logistic")
+
+
+# Rounds of the registered boosted searches: a job parameter, not a property of the data.
+SEARCH_ROUNDS = 3
+
+
+def _boosted_runs(drawn_rows, name: str, n_seeds: int = 3) -> list[dict]:
+    runs = []
+    for row in sorted(drawn_rows, key=lambda r: r["experiment_id"]):
+        p = {k[len("param_"):]: v for k, v in row.asDict().items() if k.startswith("param_") and v is not None}
+        root = int(p["seed"])
+        for j in range(n_seeds):
+            runs.append({"name": name, "experiment_id": row["experiment_id"], "params": {**p, "seed": root + j}})
+    return runs
+
+
+def search_boosting(spark: SparkSession, base_dir: str, space_name: str = "focused", n: int = 1, first_id: int = 0,
+                    seed: int = dataset_jobs.TRIAL_SEED, rounds: int = SEARCH_ROUNDS,
+                    name: str = "focused-search") -> DataFrame:
+    """Random boosted trials (switches applied), three seeds each, one logged record per run."""
+    params = dataset_jobs.space(spark, base_dir, space_name)
+    kept = [p for p in params if p["parameter"] not in ("bagging_enable", "feature_fraction_enable")]
+    resolved = trials.resolve_conditionals(trials.sample_trials(spark, params, n, first_id, seed))
+    drawn = trials.trials_wide(resolved, kept).collect()
+    runs = _boosted_runs(drawn, name)
+    examples = dataset_jobs.examples(spark, base_dir)
+    return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "search-boosting")
+
+
+def replay_boosting(spark: SparkSession, base_dir: str, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+    """Re-evaluate every boosted record with its own parameters, keeping name, id and seed."""
+    log = read_log(spark, f"{base_dir.rstrip('/')}/run_log.parquet")
+    runs = _logged_parameters(log, F.col("param_seed").isNotNull())
+    examples = dataset_jobs.examples(spark, base_dir)
+    return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "replay-boosting")
+
+
+def coordinate_search(spark: SparkSession, base_dir: str, n: int = 1, rounds: int = 2) -> DataFrame:
+    """Sweep each of the 21 parameters around the first anchor record, fit and log every trial."""
+    table = dataset_jobs.coordinate_trial_table(spark, base_dir, n=n).orderBy("experiment_id").collect()
+    base = dataset_jobs.anchor_record(spark, base_dir)
+    runs = []
+    for r in table:
+        d = r.asDict()
+        p = {k[len("param_"):]: v for k, v in d.items() if k.startswith("param_") and v is not None
+             and not (isinstance(v, float) and math.isnan(v))}
+        runs.append({"name": "replay-anchor-sweep", "experiment_id": d["experiment_id"], "params": p})
+    del base
+    examples = dataset_jobs.examples(spark, base_dir)
+    return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "coordinate-search")
+
+
+def fit_regularized_boosting(spark: SparkSession, base_dir: str, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+    """The second-order booster on the whole training part: every node of every tree."""
+    from foldwise.operators import boosting
+    params = {"learning_rate": 0.1, "num_leaves": 16, "max_depth": 6, "min_data_in_leaf": 40, "lambda_l1": 0.1,
+              "lambda_l2": 1.0, "min_gain_to_split": 0.01, "max_delta_step": 2.0, "max_cat_to_onehot": 4,
+              "max_cat_threshold": 8, "min_data_per_group": 50, "cat_smooth": 10.0, "cat_l2": 10.0,
+              "bagging_fraction": 0.8, "bagging_freq": 1, "feature_fraction": 0.9, "seed": 7, "max_bin": 63,
+              "is_unbalance": True}
+    _, trees = boosting.fit_regularized_boosting(spark, dataset_jobs.examples(spark, base_dir),
+                                                 [{"model": 0, "split": -1, "params": params}], rounds)
+    return trees.drop("model")
+
+
+def bin_features(spark: SparkSession, base_dir: str, max_bin: int = 255, min_data_in_bin: int = 3,
+                 sample_cnt: int = 200000, seed: int = 0) -> DataFrame:
+    """Quantile bins of each numeric feature for the whole fit, with training rows per bin."""
+    from foldwise.operators import boosting
+    examples = dataset_jobs.examples(spark, base_dir)
+    model = {"model": 0, "split": -1, "settings": boosting.settings(
+        {"max_bin": max_bin, "min_data_in_bin": min_data_in_bin, "bin_construct_sample_cnt": sample_cnt, "seed": seed})}
+    edges = boosting.bin_edges(examples, [model], boosting.NUMERIC_COLUMNS)
+    return boosting.bin_table(examples.where(~F.col("is_validation")),
+                              {c: edges[(0, c)] for c in boosting.NUMERIC_COLUMNS})
+
+
+def bagging_masks(spark: SparkSession, base_dir: str, rounds: int = 6, bagging_fraction: float = 0.8,
+                  bagging_freq: int = 2, feature_fraction: float = 0.5, seed: int = 1) -> DataFrame:
+    """Rows in each round's bag (training part) and the features each tree may use."""
+    from foldwise.operators import boosting
+    train = dataset_jobs.examples(spark, base_dir).where(~F.col("is_validation"))
+    return boosting.bagging_table(train, rounds, bagging_fraction, bagging_freq, feature_fraction, seed)
