@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foldwise.functions.columns import POSITION_COLUMN, trial_id
 from foldwise.operators import columns as cols_ops
 from foldwise.operators import curves, ranking, records, summary
 from foldwise.session import work_path
+from foldwise.sources import logs as log_files
 from foldwise.sources.logs import read_log
 from foldwise.sources.results import read_results, write_parts, write_table
 from foldwise.sources.tables import read_table
@@ -27,6 +29,27 @@ def stored_summary(spark: SparkSession, base_dir: str, exclude: str | None = Non
     return spark.read.parquet(path)
 
 
+APPENDED_COLUMNS = ["name", "experiment_id", "timestamp", "success", "param_seed", "whole_validation_auc"]
+
+
+def append_log(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Append the run log's records as one batch to a JSON log and read the batch back.
+
+    ``target`` is the log folder to append to (a new one under the work folder
+    by default).  The batch is read back with its own schema, so every field,
+    null or not, keeps its type.
+    """
+    batch = load_log(spark, base_dir).drop(POSITION_COLUMN)
+    written = log_files.append_log(batch, target or work_path(spark, "appended-log"))
+    schema = T.StructType([T.StructField(f.name, T.TimestampNTZType()) if f.name == "timestamp" else f
+                           for f in batch.schema.fields])
+    order = [f.name for f in schema.fields if f.name != "timestamp"]
+    schema = T.StructType([schema[c] for c in order[:2]] + [schema["timestamp"]] + [schema[c] for c in order[2:]])
+    back = (spark.read.schema(schema).option("allowNonNumericNumbers", True)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(written))
+    return back.select(*APPENDED_COLUMNS)
+
+
 def summarize_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trial and round: mean, min and max of every metric, with the run count."""
     return summary.summary_long(stored_summary(spark, base_dir)).select(*SUMMARY_COLUMNS)

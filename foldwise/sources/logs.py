@@ -10,6 +10,7 @@ them from the file, split offset and order within the split.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +95,8 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet",
     so its positions come straight from the scan.
     """
     if fmt == "parquet":
-        df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+        reader = spark.read if path.endswith(".parquet") else spark.read.option("recursiveFileLookup", True)
+        df = reader.parquet(path) if schema is None else reader.schema(schema).parquet(path)
         if POSITION_COLUMN in df.columns:
             return df
         if path.endswith(".parquet") and "*" not in path:
@@ -102,7 +104,7 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet",
             return df.select(*[F.col(f"`{c}`") for c in cols],
                              F.col("_metadata.row_index").cast("long").alias(POSITION_COLUMN))
         return with_row_pos(df, "parquet")
-    reader = spark.read.option("allowNonNumericNumbers", True)
+    reader = spark.read.option("allowNonNumericNumbers", True).option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(path)
@@ -112,20 +114,27 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def append_log(records: DataFrame, path: str, fmt: str = "json",
-               stamp: dt.datetime | None = None) -> None:
+               stamp: dt.datetime | None = None) -> str:
     """Append records to a log, stamping them with the local time of writing.
 
+    Each call writes one new batch folder inside the log folder and never
+    touches earlier batches, so an append is one committed Spark job and a
+    failed one leaves no partial batch behind.  Batch folders are named by
+    stamp, so a log read in file-name order lists batches in append order.
     The stamp is one value per batch, taken when the write starts, without a
     zone.  JSON output keeps null fields (``ignoreNullFields`` off) so a
-    reader sees every key of every record.  Earlier files are never rewritten.
+    reader sees every key of every record.  Returns the batch folder.
     """
     stamp = stamp or dt.datetime.now()
-    stamped = records.withColumn("timestamp", F.lit(stamp).cast("timestamp_ntz"))
-    ordered = [c for c in records.columns if c != "timestamp"]
+    # The wall-clock text is cast, so the session time zone cannot shift it.
+    stamped = records.withColumn("timestamp", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
+    ordered = [c for c in records.columns if c not in ("timestamp", POSITION_COLUMN)]
     stamped = stamped.select(*[F.col(f"`{c}`") for c in ordered[:2]], "timestamp",
                              *[F.col(f"`{c}`") for c in ordered[2:]])
-    writer = stamped.write.mode("append")
+    batch = f"{path.rstrip('/')}/batch-{stamp:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    writer = stamped.write.mode("errorifexists")
     if fmt == "json":
-        writer.option("ignoreNullFields", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+        writer.option("ignoreNullFields", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(batch)
     else:
-        writer.parquet(path)
+        writer.parquet(batch)
+    return batch
