@@ -18,6 +18,7 @@ from foldwise.functions.columns import (
     POSITION_COLUMN, curve_columns, nan_to_null, seed_column, space_of, successful, trial_id,
 )
 from foldwise.operators.curves import fold_value_at, last_fold_round
+from foldwise.operators.prefix import weight_below
 
 RUN_KEYS = ("name", "experiment_id", "seed")
 
@@ -193,14 +194,15 @@ def density_grid(points: DataFrame, x: str, y: str, width: int = 40, height: int
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
+def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, pieces: int = 1024) -> DataFrame:
     """Average (mid) rank of ``value`` within each group, ties sharing their mean rank.
 
-    Ties collapse first, so the window sorts distinct values only.
+    Ties collapse first; the count of smaller values comes from value ranges
+    cut at approximate quantiles, so a group's values are never sorted whole
+    in one task.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_below", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    counts = weight_below(counts, group, value, "_c", "_below", pieces=pieces)
     counts = counts.withColumn(out, F.col("_below") + (F.col("_c") + F.lit(1)) / F.lit(2.0)).drop("_c", "_below")
     return df.join(counts, [*group, value])
 
