@@ -5,10 +5,11 @@ score.  Deduplication shuffles on the full row key (``customerID``
 included), so a hot group spreads over all tasks; the metric aggregations
 after it combine partially on the map side.
 
-Exact AUC never sorts a whole group in one task: scores collapse to distinct
-values with their class counts, values are cut into ``buckets`` fixed score
-ranges, the negatives below each range come from a small per-range table,
-and only the distinct scores inside one range are sorted together.
+Exact AUC never sorts a large group in one task: scores collapse to distinct
+values with their class counts, a large group's values are cut into ranges
+at approximate quantiles (so bunched scores still spread out), the negatives
+below each range come from a small per-range table, and only the distinct
+scores inside one range are sorted together.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.operators.prefix import weight_below
+
 GROUP = ("model_id", "split", "iteration", "subset")
 ROW_KEY = ("customerID",) + GROUP
 EPS = 1e-15
@@ -77,17 +80,10 @@ def _score_counts(clean: DataFrame, group: Sequence[str], score: F.Column) -> Da
             .agg(F.sum(pos).cast("long").alias("_pos"), F.sum(F.lit(1) - pos).cast("long").alias("_neg")))
 
 
-def _auc_from_counts(counts: DataFrame, group: Sequence[str], buckets: int) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, group: Sequence[str], range_rows: int, pieces: int) -> DataFrame:
     """AUC from distinct score values with class counts, ranges sorted one by one."""
-    bucket = F.least(F.greatest(F.floor(F.col("_s") * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    counts = counts.withColumn("_b", bucket)
-    in_range = Window.partitionBy(*group, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_neg_in", F.coalesce(F.sum("_neg").over(in_range), F.lit(0)))
-    ranges = counts.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bneg"))
-    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("_neg_before", F.coalesce(F.sum("_bneg").over(earlier), F.lit(0))).drop("_bneg")
-    joined = counts.join(ranges, [*group, "_b"])
-    wins = F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg_in") + F.col("_neg") / F.lit(2.0))
+    joined = weight_below(counts, group, "_s", "_neg", "_neg_below", range_rows=range_rows, pieces=pieces)
+    wins = F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
     agg = joined.groupBy(*group).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
                                      F.sum(wins).alias("_wins"))
     value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
@@ -96,13 +92,14 @@ def _auc_from_counts(counts: DataFrame, group: Sequence[str], buckets: int) -> D
                       F.col("negatives").cast("long").alias("negatives"), value.cast("double").alias("value"))
 
 
-def roc_auc(clean: DataFrame, group: Sequence[str] = GROUP, buckets: int = 1024) -> DataFrame:
+def roc_auc(clean: DataFrame, group: Sequence[str] = GROUP, range_rows: int = 100_000,
+            pieces: int = 1024) -> DataFrame:
     """Exact area under the ROC curve; ties count one half, one-class groups get NULL."""
-    return _auc_from_counts(_score_counts(clean, group, F.col("score")), group, buckets)
+    return _auc_from_counts(_score_counts(clean, group, F.col("score")), group, range_rows, pieces)
 
 
 def approx_roc_auc(clean: DataFrame, group: Sequence[str] = GROUP, resolution: float = 1e-5,
-                   tolerance: float = 0.005, buckets: int = 1024) -> DataFrame:
+                   tolerance: float = 0.005, range_rows: int = 100_000, pieces: int = 1024) -> DataFrame:
     """AUC from scores rounded down to ``resolution``, with an exact fallback.
 
     Rounding makes each group a histogram of at most ``1/resolution`` cells,
@@ -121,11 +118,11 @@ def approx_roc_auc(clean: DataFrame, group: Sequence[str] = GROUP, resolution: f
     bound = (cells.groupBy(*group).agg(F.sum(risk).alias("_risk"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
              .select(*group, (F.col("_risk") / F.lit(2.0) / F.greatest(F.col("_p") * F.col("_n"), F.lit(1))).alias("_bound")))
     scaled = cells.select(*group, (F.col("_c") * F.lit(resolution)).alias("_s"), "_pos", "_neg")
-    approx = _auc_from_counts(scaled, group, buckets)
+    approx = _auc_from_counts(scaled, group, range_rows, pieces)
     approx = approx.join(bound, list(group))
     ok = approx.where(F.col("_bound") <= F.lit(tolerance)).drop("_bound")
     uncertain = approx.where(F.col("_bound") > F.lit(tolerance)).select(*group)
-    exact = roc_auc(clean.join(uncertain, list(group), "left_semi"), group, buckets)
+    exact = roc_auc(clean.join(uncertain, list(group), "left_semi"), group, range_rows, pieces)
     return ok.unionByName(exact)
 
 

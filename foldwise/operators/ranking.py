@@ -194,7 +194,8 @@ def density_grid(points: DataFrame, x: str, y: str, width: int = 40, height: int
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, pieces: int = 1024) -> DataFrame:
+def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, range_rows: int = 100_000,
+                 pieces: int = 1024) -> DataFrame:
     """Average (mid) rank of ``value`` within each group, ties sharing their mean rank.
 
     Ties collapse first; the count of smaller values comes from value ranges
@@ -202,7 +203,7 @@ def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, piec
     in one task.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = weight_below(counts, group, value, "_c", "_below", pieces=pieces)
+    counts = weight_below(counts, group, value, "_c", "_below", range_rows=range_rows, pieces=pieces)
     counts = counts.withColumn(out, F.col("_below") + (F.col("_c") + F.lit(1)) / F.lit(2.0)).drop("_c", "_below")
     return df.join(counts, [*group, value])
 

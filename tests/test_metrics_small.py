@@ -41,8 +41,8 @@ def test_average_precision(scored):
 
 
 def test_auc_exact_across_score_ranges(scored):
-    for buckets in (1, 2, 7, 1024):
-        assert one(M.roc_auc(scored, buckets=buckets)) == pytest.approx(0.766667, abs=1e-6)
+    for range_rows, pieces in ((1, 2), (2, 3), (1, 7), (100_000, 1024)):
+        assert one(M.roc_auc(scored, range_rows=range_rows, pieces=pieces)) == pytest.approx(0.766667, abs=1e-6)
 
 
 def test_one_class_group_has_no_auc_and_unit_precision(spark):

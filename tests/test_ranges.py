@@ -63,7 +63,7 @@ def test_average_rank_matches_brute_force(spark):
     data = [("a", float(rng.randint(0, 20))) for _ in range(300)]
     data += [("b", rng.random()) for _ in range(50)] + [("c", 1.0)]
     df = spark.createDataFrame(data, "g string, x double")
-    got = sorted((r["g"], r["x"], r["r"]) for r in average_rank(df, ["g"], "x", "r", pieces=8).collect())
+    got = sorted((r["g"], r["x"], r["r"]) for r in average_rank(df, ["g"], "x", "r", range_rows=10, pieces=8).collect())
     want = []
     for g, x in data:
         values = [v for h, v in data if h == g]
