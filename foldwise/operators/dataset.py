@@ -66,7 +66,7 @@ def holdout_quotas(class_counts: DataFrame, label: str = "label", share_num: int
 
 
 def prepare_examples(raw: DataFrame, seed: int = 834936, key: str = "customerID", n_folds: int = 5,
-                     buckets: int = 256, target: str = "Churn") -> DataFrame:
+                     buckets: int = 65_536, target: str = "Churn") -> DataFrame:
     """Deduplicated, labelled rows with ``is_validation`` and ``fold`` (NULL on the holdout)."""
     rows = label_and_features(raw.dropDuplicates([key]), target=target)
     cols = rows.columns
