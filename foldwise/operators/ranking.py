@@ -112,24 +112,26 @@ def peak_iteration_per_fold(fold_table: DataFrame, metric: str = "dev_auc") -> D
 def overfit_gap(log: DataFrame, folds: int = 5) -> DataFrame:
     """Train minus dev AUC at each record's last round, averaged over folds.
 
-    Computed from the record's own arrays: no fold table and no shuffle.
+    Computed from the record's own arrays: no fold table and no shuffle.  The
+    last round and the fold gaps are bound once as lambda variables, so the
+    wide round expression is evaluated once per record and the generated
+    code stays small.
     """
     ok = successful(log)
-    last = last_fold_round(ok)
+    last = last_fold_round(ok).cast("int")
+
+    def at_round(it):
+        gaps = F.array(*[(fold_value_at(ok, f, "train", "auc", it) - fold_value_at(ok, f, "dev", "auc", it))
+                         for f in range(folds)])
+        present = F.filter(gaps, lambda x: x.isNotNull())
+        return F.transform(F.array(present), lambda g: F.struct(
+            it.alias("iteration"), F.size(g).cast("long").alias("folds"),
+            F.try_divide(F.aggregate(g, F.lit(0.0), lambda acc, x: acc + x), F.size(g)).alias("gap")))[0]
+
+    per_record = F.transform(F.array(last), at_round)[0]
     rows = ok.select(POSITION_COLUMN, "name", F.col("experiment_id").cast("long").alias("experiment_id"),
-                     seed_column(ok).alias("seed"), *[F.col(f"`{c.name}`") for c in curve_columns(ok)],
-                     last.cast("int").alias("iteration"))
-    gaps = []
-    for f in range(folds):
-        tr = fold_value_at(rows, f, "train", "auc", F.col("iteration"))
-        dv = fold_value_at(rows, f, "dev", "auc", F.col("iteration"))
-        gaps.append((tr - dv).alias(f"_g{f}"))
-    per_fold = rows.select(POSITION_COLUMN, "name", "experiment_id", "seed", "iteration", *gaps)
-    g = [F.col(f"_g{f}") for f in range(folds)]
-    n = sum((F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for x in g), F.lit(0))
-    s = sum((F.coalesce(x, F.lit(0.0)) for x in g), F.lit(0.0))
-    return (per_fold.select(POSITION_COLUMN, "name", "experiment_id", "seed", "iteration",
-                            F.try_divide(s, n).alias("gap"), n.cast("long").alias("folds"))
+                     seed_column(ok).alias("seed"), per_record.alias("_r"))
+    return (rows.select(POSITION_COLUMN, "name", "experiment_id", "seed", "_r.iteration", "_r.gap", "_r.folds")
             .where(F.col("folds") > 0))
 
 

@@ -53,18 +53,29 @@ def split_metrics(scored: DataFrame, curve_metrics: Sequence[str], key: str = "c
     return result
 
 
+def fit_splits(fit: Callable[[int], DataFrame], splits: Sequence[int], parallelism: int) -> list[DataFrame]:
+    """Run ``fit`` for every split, the fits submitted together as concurrent Spark jobs.
+
+    Each fit is distributed on its own; running them side by side fills the
+    slots that one fit's narrow stages leave idle.  Results keep split order.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(splits)))) as pool:
+        return list(pool.map(fit, splits))
+
+
 def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float = 2.0,
-                            fit_intercept: bool = True, splits: Sequence[int] = SPLITS) -> DataFrame:
+                            fit_intercept: bool = True, splits: Sequence[int] = SPLITS,
+                            parallelism: int = len(SPLITS)) -> DataFrame:
     """Six fits (five folds and the whole part), each scoring its own subsets.
 
     Returns (split, subset, iteration = 1, metric, value) for log loss, AUC and
     the error rate; the whole fit's rows come from the whole model.
     """
-    scored = []
-    for s in splits:
+    def fit(s):
         rows = data.where(F.col("split") == s)
         model = models.fit_logistic(rows.where(F.col("subset") == "train"), C, class_weight, fit_intercept)
-        scored.append(models.positive_probability(model, rows).withColumn("iteration", F.lit(1)))
+        return models.positive_probability(model, rows).withColumn("iteration", F.lit(1))
+    scored = fit_splits(fit, splits, parallelism)
     union = scored[0]
     for d in scored[1:]:
         union = union.unionByName(d)
@@ -73,13 +84,14 @@ def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float
 
 def cross_validate_boosting(data: DataFrame, params: Mapping, rounds: int = 5, splits: Sequence[int] = SPLITS,
                             curve_metrics: Sequence[str] = ("binary_logloss", "auc", "binary_error",
-                                                            "map_10", "map_100", "map_1000")) -> DataFrame:
+                                                            "map_10", "map_100", "map_1000"),
+                            parallelism: int = len(SPLITS)) -> DataFrame:
     """Six boosted fits with per-round curves of every metric on every subset (17 pairs)."""
-    scored = []
-    for s in splits:
+    def fit(s):
         rows = data.where(F.col("split") == s)
         model = models.fit_gbt(rows.where(F.col("subset") == "train"), params, rounds)
-        scored.append(models.staged_scores(model, rows))
+        return models.staged_scores(model, rows)
+    scored = fit_splits(fit, splits, parallelism)
     union = scored[0]
     for d in scored[1:]:
         union = union.unionByName(d)
