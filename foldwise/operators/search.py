@@ -22,6 +22,7 @@ from foldwise.operators import metrics as M
 from foldwise.operators import models
 from foldwise.operators.dataset import SPLITS
 from foldwise.operators.features import assemble_features, roles
+from foldwise.session import work_path
 
 FOLD_GROUP = ("split", "subset", "iteration")
 
@@ -109,7 +110,10 @@ def pack_metrics(long: DataFrame, run_key: str = "run") -> DataFrame:
     curves = (named.groupBy(run_key, "column_name")
               .agg(F.sort_array(F.collect_list(F.struct("iteration", "value"))).alias("_p"))
               .withColumn("values", F.transform("_p", lambda p: p["value"])))
+    # Curve names: splits times subsets times metrics, a few hundred at most.
     names = sorted(r[0] for r in curves.select("column_name").distinct().collect())
+    if not names:
+        return long.select(run_key).distinct()
     return curves.groupBy(run_key).pivot("column_name", names).agg(F.first("values"))
 
 
@@ -136,20 +140,29 @@ def run_records(spark: SparkSession, runs: Sequence[Mapping], evaluate: Callable
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, enumerate(runs)))
-    return records_frame(spark, runs, results)
+    # A few dozen values per run: small enough to come back as rows.
+    metric_rows = [(r["split"], r["subset"], r["iteration"], r["metric"], r["value"], r["run"])
+                   for _, rows, _ in results if rows for r in rows]
+    long = spark.createDataFrame(metric_rows, METRIC_SCHEMA)
+    return records_frame(spark, runs, long, {i: err for i, _, err in results if err is not None})
 
 
-def records_frame(spark: SparkSession, runs: Sequence[Mapping], results) -> DataFrame:
-    """Log records from per-run metric rows: ``results`` holds (run index, rows or None, error)."""
-    metric_rows = [r for _, rows, _ in results if rows for r in rows]
-    schema = "split int, subset string, iteration int, metric string, value double, run int"
-    long = spark.createDataFrame([(r["split"], r["subset"], r["iteration"], r["metric"], r["value"], r["run"])
-                                  for r in metric_rows], schema)
-    packed = pack_metrics(long) if metric_rows else spark.createDataFrame([], "run int")
+METRIC_SCHEMA = "split int, subset string, iteration int, metric string, value double, run int"
+
+
+def records_frame(spark: SparkSession, runs: Sequence[Mapping], long: DataFrame,
+                  errors: Mapping[int, str]) -> DataFrame:
+    """Log records: one row per run with its parameters and one array per curve.
+
+    ``long`` holds the runs' metric values (run index, split, subset, round,
+    metric, value) and is packed by Spark; only the run list itself, one row
+    per run, is built on the driver.  A run fails when it raised (``errors``)
+    or left no metric values.
+    """
+    packed = pack_metrics(long).withColumn("_scored", F.lit(True))
     param_names = sorted({k for run in runs for k in run["params"]})
     fields = [T.StructField("run", T.IntegerType()), T.StructField("name", T.StringType()),
-              T.StructField("experiment_id", T.LongType()), T.StructField("success", T.BooleanType()),
-              T.StructField("error", T.StringType())]
+              T.StructField("experiment_id", T.LongType()), T.StructField("error", T.StringType())]
     types = {}
     for k in param_names:
         vals = [run["params"].get(k) for run in runs if run["params"].get(k) is not None]
@@ -165,8 +178,7 @@ def records_frame(spark: SparkSession, runs: Sequence[Mapping], results) -> Data
             types[k] = T.StringType()
         fields.append(T.StructField(f"param_{k}", types[k]))
     rows = []
-    for i, _, err in results:
-        run = runs[i]
+    for i, run in enumerate(runs):
         vals = []
         for k in param_names:
             v = _param_value(run["params"].get(k))
@@ -177,9 +189,16 @@ def records_frame(spark: SparkSession, runs: Sequence[Mapping], results) -> Data
             if v is not None and isinstance(types[k], T.ArrayType):
                 v = [str(x) for x in v]
             vals.append(v)
-        rows.append((i, run["name"], run.get("experiment_id"), err is None, err, *vals))
+        rows.append((i, run["name"], run.get("experiment_id"), errors.get(i), *vals))
     ident = spark.createDataFrame(rows, T.StructType(fields))
-    return ident.join(packed, "run", "left").orderBy("run").drop("run")
+    joined = ident.join(packed, "run", "left")
+    scored = F.col("_scored").isNotNull()
+    success = (F.col("error").isNull() & scored).alias("success")
+    error = F.when(F.col("error").isNull() & ~scored, F.lit("no scores")).otherwise(F.col("error")).alias("error")
+    params = [f"param_{k}" for k in param_names]
+    curves = [c for c in packed.columns if c not in ("run", "_scored")]
+    return (joined.orderBy("run")
+            .select("name", "experiment_id", success, error, *[F.col(f"`{c}`") for c in params + curves]))
 
 
 def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapping], rounds: int,
@@ -198,9 +217,7 @@ def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence
     split_of = F.element_at(F.array(*[F.lit(sp) for sp in splits]), (F.col("model") % len(splits)) + 1)
     scored = scores.withColumn("split", split_of).withColumn("run", (F.col("model") / len(splits)).cast("int"))
     long = split_metrics(scored, curve_metrics, group=("run", "split", "subset", "iteration"))
-    rows = long.collect()
-    by_run: dict[int, list] = {}
-    for r in rows:
-        by_run.setdefault(r["run"], []).append(r)
-    results = [(i, by_run.get(i, []), None if by_run.get(i) else "no scores") for i in range(len(runs))]
-    return records_frame(spark, runs, results)
+    # Stored once: packing reads the curve names and then the values.
+    path = work_path(spark, "run-metrics")
+    long.write.parquet(path)
+    return records_frame(spark, runs, spark.read.parquet(path), {})

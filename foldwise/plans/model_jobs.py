@@ -164,14 +164,12 @@ def replay_boosting(spark: SparkSession, base_dir: str, rounds: int = SEARCH_ROU
 def coordinate_search(spark: SparkSession, base_dir: str, n: int = 1, rounds: int = 2) -> DataFrame:
     """Sweep each of the 21 parameters around the first anchor record, fit and log every trial."""
     table = dataset_jobs.coordinate_trial_table(spark, base_dir, n=n).orderBy("experiment_id").collect()
-    base = dataset_jobs.anchor_record(spark, base_dir)
     runs = []
     for r in table:
         d = r.asDict()
         p = {k[len("param_"):]: v for k, v in d.items() if k.startswith("param_") and v is not None
              and not (isinstance(v, float) and math.isnan(v))}
         runs.append({"name": "replay-anchor-sweep", "experiment_id": d["experiment_id"], "params": p})
-    del base
     examples = dataset_jobs.examples(spark, base_dir)
     return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "coordinate-search")
 
