@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foldwise.operators import models, search, trials
 from foldwise.plans import dataset_jobs
@@ -109,7 +110,14 @@ def _shared_runs(spark, runs, evaluate, ignore=("clf__random_state",)):
 
 
 def _logged_parameters(log: DataFrame, where) -> list[dict]:
-    rows = log.where(where).orderBy("row_pos").collect()
+    """Name, trial and scalar parameters of each selected record, in log order.
+
+    Only these narrow columns reach the driver, one row per run to fit; the
+    records' curves stay behind.
+    """
+    scalars = [f.name for f in log.schema.fields
+               if f.name.startswith("param_") and not isinstance(f.dataType, T.ArrayType)]
+    rows = log.where(where).select("row_pos", "name", "experiment_id", *scalars).orderBy("row_pos").collect()
     out = []
     for r in rows:
         d = r.asDict()
