@@ -14,6 +14,7 @@ scores inside one range are sorted together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -80,9 +81,11 @@ def _score_counts(clean: DataFrame, group: Sequence[str], score: F.Column) -> Da
             .agg(F.sum(pos).cast("long").alias("_pos"), F.sum(F.lit(1) - pos).cast("long").alias("_neg")))
 
 
-def _auc_from_counts(counts: DataFrame, group: Sequence[str], range_rows: int, pieces: int) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, group: Sequence[str], range_rows: int, pieces: int,
+                     max_group_values: int | None = None) -> DataFrame:
     """AUC from distinct score values with class counts, ranges sorted one by one."""
-    joined = weight_below(counts, group, "_s", "_neg", "_neg_below", range_rows=range_rows, pieces=pieces)
+    joined = weight_below(counts, group, "_s", "_neg", "_neg_below", range_rows=range_rows, pieces=pieces,
+                          max_group_values=max_group_values)
     wins = F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))
     agg = joined.groupBy(*group).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
                                      F.sum(wins).alias("_wins"))
@@ -118,7 +121,10 @@ def approx_roc_auc(clean: DataFrame, group: Sequence[str] = GROUP, resolution: f
     bound = (cells.groupBy(*group).agg(F.sum(risk).alias("_risk"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
              .select(*group, (F.col("_risk") / F.lit(2.0) / F.greatest(F.col("_p") * F.col("_n"), F.lit(1))).alias("_bound")))
     scaled = cells.select(*group, (F.col("_c") * F.lit(resolution)).alias("_s"), "_pos", "_neg")
-    approx = _auc_from_counts(scaled, group, range_rows, pieces)
+    # Scores are probabilities, so a group has at most 1/resolution + 1 cells (the
+    # totals stay exact even if a score strays outside [0, 1]).
+    cells_bound = int(math.ceil(1.0 / resolution)) + 1
+    approx = _auc_from_counts(scaled, group, max(range_rows, cells_bound), pieces, max_group_values=cells_bound)
     approx = approx.join(bound, list(group))
     ok = approx.where(F.col("_bound") <= F.lit(tolerance)).drop("_bound")
     uncertain = approx.where(F.col("_bound") > F.lit(tolerance)).select(*group)
