@@ -197,7 +197,7 @@ def density_grid(points: DataFrame, x: str, y: str, width: int = 40, height: int
 
 
 def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, range_rows: int = 100_000,
-                 pieces: int = 1024) -> DataFrame:
+                 pieces: int = 1024, probe: bool = False) -> DataFrame:
     """Average (mid) rank of ``value`` within each group, ties sharing their mean rank.
 
     Ties collapse first; the count of smaller values comes from value ranges
@@ -205,17 +205,20 @@ def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, rang
     in one task.
     """
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = weight_below(counts, group, value, "_c", "_below", range_rows=range_rows, pieces=pieces)
+    counts = weight_below(counts, group, value, "_c", "_below", range_rows=range_rows, pieces=pieces, probe=probe)
     counts = counts.withColumn(out, F.col("_below") + (F.col("_c") + F.lit(1)) / F.lit(2.0)).drop("_c", "_below")
     return df.join(counts, [*group, value])
 
 
 def parameter_rank_correlation(summary: DataFrame, metric: str = "mean_dev_auc",
-                               exclude: Sequence[str] = ("param_seed", "param_clf__random_state")) -> DataFrame:
+                               exclude: Sequence[str] = ("param_seed", "param_clf__random_state"),
+                               probe: bool = True) -> DataFrame:
     """Spearman correlation of each numeric parameter with the final ``metric``.
 
     A trial's value is the summary row at its largest round; its parameter is
     the minimum over its successful records (the summary's scalar merge).
+    ``probe`` checks for large rank groups first, which is cheap when the
+    summary is a stored table.
     """
     numeric = [f.name for f in summary.schema.fields if f.name.startswith("param_") and f.name not in exclude
                and f.dataType.typeName() in ("double", "float", "long", "integer", "short", "byte")]
@@ -226,7 +229,8 @@ def parameter_rank_correlation(summary: DataFrame, metric: str = "mean_dev_auc",
                                nan_to_null(F.col(p).cast("double")).alias("x")) for p in numeric])
     long = (last.select("name", "experiment_id", F.col(metric).alias("y"), F.inline(pairs))
             .where(F.col("x").isNotNull()))
-    ranked = average_rank(average_rank(long, ["parameter"], "x", "rx"), ["parameter"], "y", "ry")
+    ranked = average_rank(average_rank(long, ["parameter"], "x", "rx", probe=probe), ["parameter"], "y", "ry",
+                          probe=probe)
     n = F.count(F.lit(1)).cast("double")
     agg = ranked.groupBy("parameter").agg(
         F.count(F.lit(1)).alias("trials"), n.alias("_n"),

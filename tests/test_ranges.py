@@ -64,6 +64,10 @@ def test_average_rank_matches_brute_force(spark):
     data += [("b", rng.random()) for _ in range(50)] + [("c", 1.0)]
     df = spark.createDataFrame(data, "g string, x double")
     got = sorted((r["g"], r["x"], r["r"]) for r in average_rank(df, ["g"], "x", "r", range_rows=10, pieces=8).collect())
+    probed = average_rank(df, ["g"], "x", "r", range_rows=10, pieces=8, probe=True).collect()
+    assert sorted((r["g"], r["x"], r["r"]) for r in probed) == got
+    small = average_rank(df, ["g"], "x", "r", probe=True).collect()
+    assert sorted((r["g"], r["x"], r["r"]) for r in small) == got
     want = []
     for g, x in data:
         values = [v for h, v in data if h == g]
