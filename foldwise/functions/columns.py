@@ -9,6 +9,7 @@ with ``@`` (``map@10``) are read as ``map_10``.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,6 +79,15 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def content_hashes(columns: Sequence[Column]) -> list[Column]:
+    """Two independent 64-bit hashes that tell apart nulls, array ends and column positions; NaN equals NaN.
+
+    Hashing the columns themselves skips nulls, so different rows could agree by shifting values.
+    """
+    text = F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(columns)]), {"ignoreNullFields": "false"})
+    return [F.xxhash64(text), F.xxhash64(F.lit("second"), text)]
+
+
 def nan_to_null_array(c: Column) -> Column:
     return F.transform(c, lambda x: nan_to_null(x))
 

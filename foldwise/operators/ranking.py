@@ -210,25 +210,30 @@ def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, rang
     return df.join(counts, [*group, value])
 
 
-def parameter_rank_correlation(summary: DataFrame, metric: str = "mean_dev_auc",
+def parameter_rank_correlation(summary: DataFrame, log: DataFrame, metric: str = "mean_dev_auc",
                                exclude: Sequence[str] = ("param_seed", "param_clf__random_state"),
                                probe: bool = True) -> DataFrame:
-    """Spearman correlation of each numeric parameter with the final ``metric``.
+    """Spearman correlation of each numeric parameter with the final ``metric``, one row per parameter.
 
-    A trial's value is the summary row at its largest round; its parameter is
-    the minimum over its successful records (the summary's scalar merge).
-    ``probe`` checks for large rank groups first, which is cheap when the
-    summary is a stored table.
+    A trial's value is the ``summary`` row at its largest round; its parameter is the minimum
+    over all its successful records in ``log``.  A parameter that never varies has no
+    correlation and is only counted, so its one value never gathers all trials in a task.
+    ``probe`` checks for large rank groups first, which is cheap when the summary is a stored table.
     """
-    numeric = [f.name for f in summary.schema.fields if f.name.startswith("param_") and f.name not in exclude
+    numeric = [f.name for f in log.schema.fields if f.name.startswith("param_") and f.name not in exclude
                and f.dataType.typeName() in ("double", "float", "long", "integer", "short", "byte")]
     w = Window.partitionBy("name", "experiment_id")
-    last = (summary.withColumn("_last", F.max("iteration").over(w))
+    last = (summary.select("name", "experiment_id", "iteration", metric).withColumn("_last", F.max("iteration").over(w))
             .where((F.col("iteration") == F.col("_last")) & F.col(metric).isNotNull()))
-    pairs = F.array(*[F.struct(F.lit(p).alias("parameter"),
-                               nan_to_null(F.col(p).cast("double")).alias("x")) for p in numeric])
-    long = (last.select("name", "experiment_id", F.col(metric).alias("y"), F.inline(pairs))
-            .where(F.col("x").isNotNull()))
+    settings = (successful(log).withColumn("experiment_id", trial_id(log)).groupBy("name", "experiment_id")
+                .agg(*[F.min(nan_to_null(F.col(p).cast("double"))).alias(p) for p in numeric]))
+    pairs = F.array(*[F.struct(F.lit(p).alias("parameter"), F.col(p).alias("x")) for p in numeric])
+    long = (last.join(settings, ["name", "experiment_id"])
+            .select("name", "experiment_id", F.col(metric).alias("y"), F.inline(pairs)).where(F.col("x").isNotNull()))
+    spread = long.groupBy("parameter").agg(F.count(F.lit(1)).alias("trials"), (F.min("x") < F.max("x")).alias("_varies"))
+    declared = log.sparkSession.createDataFrame([(p,) for p in numeric], "parameter string")
+    counted = declared.join(spread, "parameter", "left").select("parameter", F.coalesce("trials", F.lit(0)).alias("trials"))
+    long = long.join(spread.where("_varies").select("parameter"), "parameter", "left_semi")
     ranked = average_rank(average_rank(long, ["parameter"], "x", "rx", probe=probe), ["parameter"], "y", "ry",
                           probe=probe)
     n = F.count(F.lit(1)).cast("double")
@@ -242,8 +247,19 @@ def parameter_rank_correlation(summary: DataFrame, metric: str = "mean_dev_auc",
     var_y = F.col("_n") * F.col("_syy") - F.col("_sy") * F.col("_sy")
     rho = F.when((F.col("trials") >= 3) & F.col("_vx") & F.col("_vy"),
                  F.try_divide(cov, F.sqrt(var_x * var_y)))
-    return agg.select("parameter", "trials", rho.cast("double").alias("rho"))
-
-
-def run_key(df: DataFrame) -> list[Column]:
-    return [F.col("name"), trial_id(df).alias("experiment_id"), seed_column(df).alias("seed")]
+    return counted.join(agg.select("parameter", rho.cast("double").alias("rho")), "parameter", "left")
+
+
+def selection_bias(summary: DataFrame) -> DataFrame:
+    """Per trial: the round with the best mean dev AUC (the earliest of equals), and the holdout AUC
+    there, at its best round and at the last round."""
+    holdout = F.col("mean_whole_validation_auc")
+    chosen = F.struct(F.col("mean_dev_auc").alias("dev"), (-F.col("iteration")).alias("back"), holdout.alias("holdout"))
+    last = F.struct("iteration", holdout.alias("holdout"))
+    return (summary.groupBy("name", "experiment_id")
+            .agg(F.max(F.when(F.col("mean_dev_auc").isNotNull(), chosen)).alias("chosen"),
+                 F.max(holdout).alias("best_holdout_auc"), F.max(last).alias("last"))
+            .where(F.col("chosen").isNotNull())
+            .select("name", "experiment_id", (-F.col("chosen.back")).alias("iteration"), F.col("chosen.dev").alias("dev_auc"),
+                    F.col("chosen.holdout").alias("holdout_auc"), "best_holdout_auc",
+                    F.col("last.holdout").alias("last_holdout_auc")))

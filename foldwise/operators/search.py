@@ -38,9 +38,12 @@ def split_metrics(scored: DataFrame, curve_metrics: Sequence[str], key: str = "c
                   group: Sequence[str] = FOLD_GROUP) -> DataFrame:
     """Metrics of scored rows per split, subset and round (or ``group``), as a long table."""
     group = list(group)
+    known = ("binary_logloss", "binary_error", "kldiv", "auc")
+    if unknown := [m for m in curve_metrics if m not in known and not m.startswith("map_")]:
+        raise ValueError(f"unknown metrics: {unknown}")
     out = []
     point = M.pointwise_metrics(scored, group)
-    for m in ("binary_logloss", "binary_error"):
+    for m in ("binary_logloss", "binary_error", "kldiv"):
         if m in curve_metrics:
             out.append(point.select(*group, F.lit(m).alias("metric"), F.col(m).alias("value")))
     if "auc" in curve_metrics:
@@ -66,7 +69,7 @@ def fit_splits(fit: Callable[[int], DataFrame], splits: Sequence[int], paralleli
 
 def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float = 2.0,
                             fit_intercept: bool = True, splits: Sequence[int] = SPLITS,
-                            parallelism: int = len(SPLITS)) -> DataFrame:
+                            parallelism: int = len(SPLITS), tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
     """Six fits (five folds and the whole part), each scoring its own subsets.
 
     Returns (split, subset, iteration = 1, metric, value) for log loss, AUC and
@@ -74,7 +77,7 @@ def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float
     """
     def fit(s):
         rows = data.where(F.col("split") == s)
-        model = models.fit_logistic(rows.where(F.col("subset") == "train"), C, class_weight, fit_intercept)
+        model = models.fit_logistic(rows.where(F.col("subset") == "train"), C, class_weight, fit_intercept, tol, max_iter)
         return models.positive_probability(model, rows).withColumn("iteration", F.lit(1))
     scored = fit_splits(fit, splits, parallelism)
     union = scored[0]
@@ -136,7 +139,7 @@ def run_records(spark: SparkSession, runs: Sequence[Mapping], evaluate: Callable
             metrics = evaluate(run["params"]).withColumn("run", F.lit(i))
             return i, metrics.collect(), None
         except Exception as e:
-            return i, None, f"{type(e).__name__}: {e}"[:1000]
+            return i, None, f"{type(e).__name__}: {e}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, enumerate(runs)))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import (
-    LIST_PARAMETERS, METRICS, N_FOLDS, POSITION_COLUMN, curve_columns, nan_to_null,
+    LIST_PARAMETERS, METRICS, POSITION_COLUMN, curve_columns, nan_to_null,
     scalar_columns, successful, trial_id,
 )
 from foldwise.operators.columns import exclude_columns
@@ -61,18 +61,15 @@ def record_rounds(log: DataFrame, extremes: str = "folds", exclude: str | None =
     log = exclude_columns(log, exclude)
     folds, whole = _stat_plan(log)
     curves = [c.name for c in curve_columns(log)]
-    sizes = [F.when(F.col(f"`{c}`").isNotNull(), F.size(F.col(f"`{c}`"))) for c in curves]
-    longest = F.coalesce(F.greatest(*sizes), F.lit(0)) if len(sizes) > 1 else F.coalesce(sizes[0], F.lit(0))
+    # One struct of values per round: no array survives the explode, so a round's row stays small.
+    rounds = F.arrays_zip(*[F.coalesce(F.col(f"`{c}`"), F.array().cast("array<double>")).alias(c) for c in curves])
     scalars = [c for c in scalar_columns(log) if c not in (POSITION_COLUMN, "experiment_id") and c not in LIST_PARAMETERS]
     base = (log.select(trial_id(log).alias("experiment_id"), *[F.col(f"`{c}`") for c in scalars],
-                       *[F.col(f"`{c}`") for c in curves], longest.alias("_len"))
-            .where(F.col("_len") > 0)
-            .withColumn("iteration", F.explode(F.sequence(F.lit(1), F.col("_len"))))
-            .withColumn("iteration", F.col("iteration").cast("int")))
-    i0 = F.col("iteration") - 1
+                       F.posexplode(rounds).alias("_at", "_round"))
+            .withColumn("iteration", F.col("_at") + 1))
     stats = []
     for subset, metric, names in folds:
-        vals = [nan_to_null(F.get(F.col(f"`{n}`"), i0)) for n in names]
+        vals = [nan_to_null(F.col("_round")[n]) for n in names]
         n = sum((F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for v in vals), F.lit(0))
         s = sum((F.coalesce(v, F.lit(0.0)) for v in vals), F.lit(0.0))
         mean = F.when(n > 0, s / n)
@@ -86,7 +83,7 @@ def record_rounds(log: DataFrame, extremes: str = "folds", exclude: str | None =
             stats.append(lo.alias(f"r_min_{subset}_{metric}"))
             stats.append(hi.alias(f"r_max_{subset}_{metric}"))
     for subset, metric, name in whole:
-        stats.append(nan_to_null(F.get(F.col(f"`{name}`"), i0)).alias(f"r_whole_{subset}_{metric}"))
+        stats.append(nan_to_null(F.col("_round")[name]).alias(f"r_whole_{subset}_{metric}"))
     return base.select("experiment_id", "iteration", *[F.col(f"`{c}`") for c in scalars], *stats)
 
 
@@ -171,11 +168,3 @@ def summarize_parts(log: DataFrame, chunksize: int = 1000, extremes: str = "fold
     positioned = log.withColumn("experiment_id", trial_id(log)).withColumn(
         "part", (F.col(POSITION_COLUMN) / F.lit(chunksize)).cast("long"))
     return summarize_wide(positioned, extremes, exclude, keys=("part",) + SUMMARY_KEYS)
-
-
-def drop_part(parts: DataFrame) -> DataFrame:
-    return parts.drop("part")
-
-
-def fold_count() -> int:
-    return N_FOLDS

@@ -78,8 +78,8 @@ def replicate_seeds(spark: SparkSession, base_dir: str, space_name: str = "focus
     return trials.replicate_seeds(sample_trials(spark, base_dir, space_name, n, 0, seed))
 
 
-def anchor_record(spark: SparkSession, base_dir: str, name: str = "replay-anchor") -> dict:
-    """The logged record a sweep starts from: the first record of launch ``name``.
+def anchor_record(spark: SparkSession, base_dir: str, name: str = "replay-anchor", lists: bool = False) -> dict:
+    """Parameters of the record a sweep starts from, the first of launch ``name``: scalars, or ``lists``.
 
     Fails unless exactly one record is selected.
     """
@@ -89,7 +89,7 @@ def anchor_record(spark: SparkSession, base_dir: str, name: str = "replay-anchor
     if len(rows) != 1:
         raise ValueError(f"a sweep needs exactly one base record, found {len(rows)}")
     record = rows[0].asDict()
-    return {k: v for k, v in record.items() if k.startswith("param_") and not isinstance(v, list)}
+    return {k: v for k, v in record.items() if k.startswith("param_") and isinstance(v, list) == lists}
 
 
 def coordinate_trial_table(spark: SparkSession, base_dir: str, n: int = 5, seed: int = TRIAL_SEED,
@@ -99,4 +99,9 @@ def coordinate_trial_table(spark: SparkSession, base_dir: str, n: int = 5, seed:
 
 
 def coordinate_trials(spark: SparkSession, base_dir: str) -> DataFrame:
-    return coordinate_trial_table(spark, base_dir).select("experiment_id", "coordinate", "value", "new_seed", "is_unbalance")
+    """Store every sweep trial with its full parameter set, lists included, and list what each one redraws."""
+    full = coordinate_trial_table(spark, base_dir)
+    lists = anchor_record(spark, base_dir, lists=True)
+    full = full.withColumns({c: F.lit(v) for c, v in lists.items()})
+    path = write_table(full, work_path(spark, "coordinate-trials"))
+    return spark.read.parquet(path).select("experiment_id", "coordinate", "value", "new_seed", "is_unbalance")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import POSITION_COLUMN, trial_id
+from foldwise.functions.columns import POSITION_COLUMN, space_of, trial_id
 from foldwise.operators import columns as cols_ops
 from foldwise.operators import curves, ranking, records, summary
 from foldwise.session import work_path
@@ -226,7 +226,7 @@ def best_trial_per_space(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parameter_rank_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.parameter_rank_correlation(stored_summary(spark, base_dir))
+    return ranking.parameter_rank_correlation(stored_summary(spark, base_dir), load_log(spark, base_dir))
 
 
 def approx_metric_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,5 +237,27 @@ def approx_distinct_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.approx_distinct_runs(load_log(spark, base_dir))
 
 
-def trial_key(df: DataFrame):
-    return trial_id(df)
+def worst_case_leaderboards(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The best trials and rounds by worst fold and by worst holdout result, over one stored summary per space."""
+    log = load_log(spark, base_dir)
+    log = log.withColumn("experiment_id", trial_id(log)).withColumn("file", space_of(F.col("name")))
+    wide = summary.summarize_wide(log, keys=("file",) + summary.SUMMARY_KEYS)
+    path = write_parts(wide, work_path(spark, "summaries-by-space"), "file")
+    pooled = spark.read.parquet(path).withColumn("file", F.col("file").cast("string"))
+    boards = []
+    for ranked in ("min_dev_auc", "min_whole_validation_auc"):
+        top = ranking.top_rows(pooled, ranked, n)
+        order = Window.orderBy(F.col(ranked).desc_nulls_last(), "name", "experiment_id", "iteration")
+        boards.append(top.select(F.lit(ranked).alias("ranking"), F.row_number().over(order).alias("rank"), "file", "name",
+                                 "experiment_id", "iteration", F.col(ranked).alias("value"), "mean_dev_auc", "cnt"))
+    return boards[0].unionByName(boards[1])
+
+
+def selection_bias_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the untouched holdout says about choosing each trial's round by its mean dev AUC."""
+    return ranking.selection_bias(stored_summary(spark, base_dir))
+
+
+def replay_boosting_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many boosting rounds a replay of each logged boosted record has to train."""
+    return records.replay_rounds(load_log(spark, base_dir))

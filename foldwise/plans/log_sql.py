@@ -250,12 +250,13 @@ SELECT row_pos, name, experiment_id, timestamp, reason IS NULL AS valid, reason
 
 STALE_COPIES = f"""
 WITH log AS ({_LOG}),
-s AS (SELECT row_pos, name, experiment_id, coalesce(param_seed, param_clf__random_state) AS seed,
+s AS (SELECT row_pos, name, experiment_id, success, coalesce(param_seed, param_clf__random_state) AS seed,
              row(COLUMNS('^(split[0-4]|whole)_')) AS cv
-      FROM log WHERE success AND experiment_id IS NOT NULL)
+      FROM log WHERE experiment_id IS NOT NULL)
 SELECT a.row_pos, a.name, a.experiment_id, a.seed, max(b.row_pos) AS copied_from
 FROM s a JOIN s b ON a.name = b.name AND a.experiment_id = b.experiment_id AND b.row_pos < a.row_pos
      AND b.seed IS DISTINCT FROM a.seed AND a.cv IS NOT DISTINCT FROM b.cv
+WHERE a.success
 GROUP BY a.row_pos, a.name, a.experiment_id, a.seed
 """
 

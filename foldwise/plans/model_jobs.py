@@ -69,7 +69,9 @@ def cross_validate_boosting(spark: SparkSession, base_dir: str, rounds: int = 5)
 def _logistic_evaluator(data: DataFrame):
     def evaluate(params):
         return search.cross_validate_logistic(data, float(params["clf__c"]), float(params["clf__class_weight"]),
-                                              bool(params.get("clf__fit_intercept", True)))
+                                              bool(params.get("clf__fit_intercept", True)),
+                                              tol=float(params.get("clf__tol", 1e-12)),
+                                              max_iter=int(params.get("clf__max_iter", 1000)))
     return evaluate
 
 

@@ -30,12 +30,17 @@ def read_results(spark: SparkSession, sources: Mapping[str, str] | Sequence[str]
 
     Sources with different columns are stacked by name, missing columns as
     nulls.  ``predicate`` is a Spark SQL expression over the result columns;
-    it reaches the Parquet scans as a pushed filter.
+    it reaches the Parquet scans as a pushed filter.  A path is tagged with its
+    last part, or whole if another path ends alike.
     """
-    if not isinstance(sources, Mapping):
-        sources = {p.rstrip("/").rsplit("/", 1)[-1]: p for p in sources}
+    if isinstance(sources, Mapping):
+        named = list(sources.items())
+    else:
+        named = [(p.rstrip("/").rsplit("/", 1)[-1], p) for p in sources]
+        names = [name for name, _ in named]
+        named = [(name if names.count(name) == 1 else p, p) for name, p in named]
     out = None
-    for name, path in sources.items():
+    for name, path in named:
         df = spark.read.parquet(path).withColumn(tag, F.lit(name))
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     if out is None:
