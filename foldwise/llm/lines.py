@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.tables import stored, text_key
+from foldwise.llm.tables import stored
 
 STEP = 0x9E3779B97F4A7C15  # odd, so that steps can be undone modulo 2 ** 64
 UNDO = pow(STEP, -1, 1 << 64)
@@ -20,12 +20,10 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
-def lines_of(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc`` (id and text identity), ``line`` number, ``words`` and ``line_id`` of lines with ``min_words`` or more."""
+def lines_of(docs: DataFrame) -> DataFrame:
+    """``doc`` (id and text identity), ``line`` number, ``line_id`` and ``content`` of every line."""
     return (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-            .select("doc", "line", words_of(F.col("content")).alias("words"))
-            .filter(F.size("words") >= min_words)
-            .withColumn("line_id", F.unhex(F.md5(F.array_join("words", " ")))))
+            .withColumn("line_id", F.unhex(F.md5("content"))))
 
 
 def half_keys(words: Column) -> Column:
@@ -35,12 +33,12 @@ def half_keys(words: Column) -> Column:
     line has as many words as this one, or one more.
     """
     n = F.size(words)
-    keys = []
-    for longer in (n, n + 1):
-        half = F.floor(longer / 2).cast("int")
-        keys += [F.xxhash64(F.lit("first"), longer, F.slice(words, 1, half)),
-                 F.xxhash64(F.lit("last"), longer, F.slice(words, n - half + 1, half))]
-    return F.array_distinct(F.array(*keys))
+
+    def both(half: Column) -> list[Column]:
+        return [F.xxhash64(F.lit("first"), F.slice(words, 1, half)), F.xxhash64(F.lit("last"), F.slice(words, n - half + 1, half))]
+
+    half = F.floor(n / 2).cast("int")
+    return F.when(n % 2 == 0, F.array(*both(half))).otherwise(F.array(*both(half), *both(half + 1)))
 
 
 def deletion_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,22 +118,22 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     they carry too little to tell a copy from a common phrase.  Null texts stay null.  Rows
     equal in id and text count as one document and change alike.
     """
-    doc = F.struct(F.col(doc_id).alias("id"), text_key(F.col(text)).alias("text_id"))
-    rows = docs.select(F.struct("*").alias("row"), doc.alias("doc"), F.col(text).alias("text"))
-    texts = rows.select("doc", "text")
-    lines = stored(lines_of(texts, min_words).groupBy("line_id").agg(
-        F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
-        F.any_value(half_keys(F.col("words"))).alias("halves")), "distinct-lines")
+    doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")).alias("doc")
+    texts = docs.select(doc, F.col(text).alias("text"))
+    lines = stored(lines_of(texts).withColumn("words", words_of(F.col("content"))).filter(F.size("words") >= min_words)
+                   .select("line_id", F.struct("doc", "line").alias("first"), half_keys(F.col("words")).alias("halves"))
+                   .groupBy("line_id").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n"),
+                                           F.any_value("halves").alias("halves")), "distinct-lines")
     near = stored(near_lines(texts, lines), "near-lines").withColumn("near", F.lit(True))
     repeated = (lines.join(near, "line_id", "left").filter("n > 1 OR near")
                 .select("line_id", "first", F.coalesce("near", F.lit(False)).alias("near")))
-    removed = (lines_of(texts, min_words).select("doc", "line", "line_id").join(repeated, "line_id")
+    removed = (lines_of(texts).select("doc", "line", "line_id").join(repeated, "line_id")
                .filter(F.col("near") | (F.struct("doc", "line") != F.col("first")))
                .groupBy("doc").agg(F.collect_set("line").alias("removed")))
-    all_lines = F.split("text", "\n")
+    all_lines = F.split(F.col("row")[text], "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("removed"))
-    new_text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
+    new_text = F.when(F.col("removed").isNull(), F.col("row")[text]).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n"))
     columns = [new_text.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
-    return (rows.join(removed, "doc", "left")
+    return (docs.select(doc, F.struct("*").alias("row")).join(removed, "doc", "left")
             .select(*columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")))
