@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-MOST_WORDS, MOST_PAIRS = 1 << 18, 1 << 19  # remembered by each Python worker
+MOST_WORDS, MOST_PAIRS = 1 << 19, 1 << 19  # remembered by each Python worker
 
 
 class PieceTransducer:
@@ -36,7 +39,10 @@ class PieceTransducer:
         self.hidden = special - set(self.values)
         self.rank = {p: -model.get_score(i) for p, i in self.ids.items()}
         self.run_lengths = sorted(len(p) for p in self.ids if p.strip(SPACE) == "")
-        self.encode_word = lru_cache(MOST_WORDS)(self.shortest_path)
+        self.packed = [i.to_bytes(4, sys.byteorder) for i in range(size)]
+        self.readings = pa.array([bytes([self.values[i]]) if i in self.values else b"" if i in self.hidden
+                                  else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)], pa.binary())
+        self.encode_word = lru_cache(MOST_WORDS)(lambda word: self.shortest_path(SPACE + word))
         self.halves = {p: self.last_merge(p) for p in self.ids}
         self.made = {p for p in self.ids if self.halves[p]}
         self.arcs = ahocorasick.Automaton()
@@ -76,8 +82,8 @@ class PieceTransducer:
             else:
                 limit, right = (b, 1), self.halves[right][0]
 
-    def shortest_path(self, word: str) -> tuple[int, ...]:
-        """Ids of the cheapest path over a word: one space mark at most, in front.
+    def shortest_path(self, word: str) -> bytes:
+        """Packed ids of the cheapest path over a word: one space mark at most, in front.
 
         Arcs arrive in the order of their ends, so every state before an arc is final.  The
         automaton of what may follow admits one way at most to reach a position, which then is
@@ -103,51 +109,57 @@ class PieceTransducer:
         while end:
             ids.append(last[end])
             end -= len(self.pieces[last[end]])
-        return tuple(reversed(ids))
+        return b"".join(map(self.packed.__getitem__, reversed(ids)))
 
-    def around_bytes(self, word: str) -> tuple[int, ...]:
-        """Ids of a word with characters that no piece holds: their bytes, and paths over what lies between."""
-        ids: list[int] = []
+    def around_bytes(self, word: str) -> bytes:
+        """Packed ids of a word with characters that no piece holds: their bytes, and paths over what lies between."""
+        parts = []
         for known, run in groupby(word, self.made.__contains__):
             if known:
-                ids += self.shortest_path("".join(run))
+                parts.append(self.shortest_path("".join(run)))
             else:
-                ids += [self.bytes[b] for b in "".join(run).encode("utf-8", "surrogatepass")]
-        return tuple(ids)
+                parts += [self.packed[self.bytes[b]] for b in "".join(run).encode("utf-8", "surrogatepass")]
+        return b"".join(parts)
 
-    def space_run(self, n: int) -> list[int]:
+    def space_run(self, n: int) -> bytes:
         """Marks that no word takes up merge from the left, so each piece is the longest that fits."""
-        ids = []
+        parts = []
         while n:
             length = max(k for k in self.run_lengths if k <= n)
-            ids.append(self.ids[SPACE * length])
+            parts.append(self.packed[self.ids[SPACE * length]])
             n -= length
-        return ids
+        return b"".join(parts)
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; an empty text has none."""
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as packed 32-bit numbers; an empty text has none."""
         if not text:
-            return []
-        ids: list[int] = []
-        extra = 0
-        for word in text.replace(SPACE, " ").split(" "):
+            return b""
+        words = text.replace(SPACE, " ").split(" ")
+        if "" not in words:
+            return b"".join(map(self.encode_word, words))
+        parts, extra, mark = [], 0, self.packed[self.ids[SPACE]]
+        for word in words:
             if not word:
                 extra += 1
                 continue
-            found = self.encode_word(SPACE + word)
-            if extra or found[0] == self.ids[SPACE]:
-                alone = found[0] == self.ids[SPACE]
-                ids += self.space_run(extra + alone)
-                found = found[alone:]
+            found = self.encode_word(word)
+            if extra:
+                alone = found.startswith(mark)
+                parts.append(self.space_run(extra + alone))
+                found = found[len(mark) * alone:]
                 extra = 0
-            ids += found
-        return ids + self.space_run(extra)
+            parts.append(found)
+        return b"".join(parts) + self.space_run(extra)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text behind ``ids``; bytes that are no UTF-8 become replacement characters."""
-        out = b"".join(bytes([self.values[i]]) if i in self.values else b"" if i in self.hidden
-                       else self.pieces[i].encode() for i in ids)
-        return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts behind lists of ids; bytes that are no UTF-8 become replacement characters."""
+        lists = pa.ListArray.from_arrays(ids.offsets, self.readings.take(ids.values), mask=ids.is_null())
+        texts = pc.binary_join(lists, pa.scalar(b"", pa.binary()))
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
 
 
 @lru_cache(1)
@@ -167,7 +179,11 @@ def encoded(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str
         encode = transducer(model_file).encode
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = pa.array([None if t is None else encode(t) for t in part.column(1).to_pylist()], pa.list_(pa.int32()))
+                texts = part.column(1)
+                packed = [encode(t or "") for t in texts.to_pylist()]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)),
+                                               mask=texts.is_null())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["id", "pieces"])
 
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, pieces array<int>")
@@ -181,7 +197,7 @@ def decoded(tokens: DataFrame, model_file: str, doc_id: str = "id", pieces: str
         decode = transducer(model_file).decode
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                texts = [None if ids is None else decode(ids) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["id", "text"])
+                ids = pa.concat_arrays([part.column(1)])  # a copy without the slice's offset
+                yield pa.RecordBatch.from_arrays([part.column(0), decode(ids)], ["id", "text"])
 
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text string")

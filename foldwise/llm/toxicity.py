@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,27 +30,25 @@ LOOKALIKES = {
 }
 SYMBOLS = 27  # word boundary and a to z
 LOOKALIKE_COST, REPEAT_COST, GAP_COST = 1.0, 0.2, 0.1
-DISGUISED = re.compile(r"(?=.*[a-z])(?:.*[a-z][0-9@$!|+(<#*]+[a-z]|[0-9@$!|+(<#*][a-z]{2}|.*([a-z])\1\1)", re.S)
+REPEATED = re.compile(r"([a-z])\1\1")
+# Signs between or before letters, letters repeated, or four and more letters set apart.
+DISGUISED = re.compile(r"[a-z][0-9@$!|+(<#*]+[a-z]|^[0-9@$!|+(<#*][a-z]{2}|([a-z])\1\1|^(?:[a-z0-9][.*_-]+){3,}[a-z0-9]$")
 SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]+[^\W_]){3,}(?![^\s.,!?])")
 EDGES = "\"'`.,;:?!()[]{}<>|*%&#$-_/\\~=+^"
 
 
-def letter_codes(word: str) -> np.ndarray:
-    """Boundary and letters of an a-z word as numbers, ready for windows of four."""
-    return np.frombuffer(("```" + word + "`").encode(), np.uint8).astype(np.int64) - 96
-
-
 def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of four-letter windows over all a-z words of a partition."""
+    """Counts of four-letter windows over all a-z words of a partition, with three boundaries before each word."""
     words: Counter = Counter()
-    total = np.zeros(SYMBOLS ** 4, np.int64)
+    total = np.zeros(SYMBOLS ** 4)
 
     def add() -> None:
-        for word, n in words.items():
-            word = word.strip(EDGES)
-            if word.isascii() and word.isalpha():
-                c = letter_codes(word)
-                np.add.at(total, ((c[:-3] * SYMBOLS + c[1:-2]) * SYMBOLS + c[2:-1]) * SYMBOLS + c[3:], n)
+        plain = [(w, n) for word, n in words.items() if (w := word.strip(EDGES)).isascii() and w.isalpha()]
+        codes = np.frombuffer(("".join("```" + w for w, _ in plain) + "`").encode(), np.uint8).astype(np.int64) - 96
+        times = np.repeat([n for _, n in plain], [len(w) + 3 for w, _ in plain])
+        windows = ((codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]) * SYMBOLS + codes[3:]
+        inside = (codes[2:-1] > 0) | (codes[3:] > 0)  # others lie between two words
+        total[:] += np.bincount(windows[inside], times[2:][inside], SYMBOLS ** 4)
         words.clear()
 
     for batch in batches:
@@ -57,9 +56,10 @@ def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             words.update((text or "").lower().split())
             if len(words) > 200_000:
                 add()
-    add()
+    if words:
+        add()
     seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["letters", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], ["letters", "n"])
 
 
 def letter_costs(docs: DataFrame, text: str) -> np.ndarray:
@@ -119,23 +119,23 @@ class Reader:
     def words(self, text: str) -> set[str]:
         """Distinct words of a whole text in lower case, letters set apart joined again."""
         text = text.lower()
-        return set(SPACED.sub(lambda m: restore(re.sub(r"[^a-z0-9]", "", m[0]), self.costs)
-                              if m[0].isascii() else m[0], text).split())
+        words = set(text.split())
+        if sum(len(w) == 1 for w in words) < 3:
+            return words
+        return set(SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]) if m[0].isascii() else m[0], text).split())
 
     def restored(self, word: str) -> str:
         core = word.lstrip(EDGES.replace("$", "")).rstrip(EDGES)
-        if core.isascii() and DISGUISED.match(core):
-            return restore(core, self.costs)
-        return core
+        disguised = REPEATED if core.isalpha() else DISGUISED
+        return restore(core, self.costs) if core.isascii() and disguised.search(core) else core
 
     def new_features(self, word: str) -> tuple[int, ...]:
-        """Buckets of the restored word and of its windows of five characters."""
+        """Buckets of the restored word and of its windows of five bytes."""
         core = self.restored(word)
         if not core:
             return ()
-        framed = f"^{core}$"
-        grams = {framed, *(framed[i:i + 5] for i in range(len(framed) - 4))}
-        return tuple(zlib.crc32(g.encode("utf-8", "surrogatepass")) % self.buckets for g in grams)
+        framed = f"^{core}$".encode("utf-8", "surrogatepass")
+        return tuple({zlib.crc32(g) % self.buckets for g in (framed, *(framed[i:i + 5] for i in range(len(framed) - 4)))})
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -175,9 +175,9 @@ def toxicity(docs: DataFrame, model: dict, doc_id: str = "doc_id", text: str = "
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        weights, reader = model["weights"], Reader(model["costs"], len(model["weights"]), 1)
+        reader, weight_of = Reader(model["costs"], len(model["weights"]), 1), array("f", model["weights"]).__getitem__
         # Whole numbers add up to the same sum in any order.
-        word_score = lru_cache(400_000)(lambda word: round(2.0 ** 32 * weights[list(reader.new_features(word))].sum(dtype=float)))
+        word_score = lru_cache(400_000)(lambda word: round(2.0 ** 32 * sum(map(weight_of, reader.new_features(word)))))
         for batch in batches:
             sums = np.array([sum(map(word_score, reader.words(t or ""))) / 2.0 ** 32 for t in batch.column(1).to_pylist()])
             scores = 1 / (1 + np.exp(-np.clip(sums + model["bias"], -50, 50)))
