@@ -64,7 +64,7 @@ def top_products(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, visi
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
-                    vector: str = "embedding", centers: int = 32, visited_share: float = 0.5,
+                    vector: str = "embedding", centers: int = 32, visited_share: float = 0.6,
                     sample: int = 20_000, block_rows: int = 4096) -> DataFrame:
     """The ``k`` vectors with the largest inner products found for each query, without the query's own row.
 
