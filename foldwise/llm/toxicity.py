@@ -8,11 +8,10 @@ which letters were meant; a linear classifier then scores the restored text.
 from __future__ import annotations
 
 import re
-import zlib
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -35,31 +34,56 @@ REPEATED = re.compile(r"([a-z])\1\1")
 DISGUISED = re.compile(r"[a-z][0-9@$!|+(<#*]+[a-z]|^[0-9@$!|+(<#*][a-z]{2}|([a-z])\1\1|^(?:[a-z0-9][.*_-]+){3,}[a-z0-9]$")
 SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]+[^\W_]){3,}(?![^\s.,!?])")
 EDGES = "\"'`.,;:?!()[]{}<>|*%&#$-_/\\~=+^"
+TRIPLES = [letter * 3 for letter in ascii_lowercase]
+SINGLES = frozenset(ascii_lowercase + digits)
+PORTION = 1 << 20  # characters that are worked on at once
+POWER, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd multipliers of hashes modulo 2 ** 64
+
+# Symbol of each byte: 1 to 26 for letters in either case, 0 for white space and edges, 27 for all others.
+SYMBOL_OF = np.full(256, SYMBOLS, np.int32)
+SYMBOL_OF[list(f"{whitespace}{EDGES}".encode())] = 0
+SYMBOL_OF[list(ascii_lowercase.encode())] = SYMBOL_OF[list(ascii_uppercase.encode())] = range(1, SYMBOLS)
+
+
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, nulls as empty ones, in lists of bounded length; a longer text comes alone."""
+    part, held = [], 0
+    for text in texts:
+        text = text.as_py() or ""
+        if part and held + len(text) > PORTION:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += len(text)
+    if part:
+        yield part
+
+
+def letter_windows(data: np.ndarray) -> np.ndarray:
+    """Counts of four-letter windows in UTF-8 bytes, the first three of which only lead in.
+
+    A word starts after three boundaries, whatever comes before it.  Windows with digits or
+    letters beyond a-z do not count.
+    """
+    codes = SYMBOL_OF[data]
+    letter, first = codes[3:], codes[2:-1]
+    second = np.where(first == 0, 0, codes[1:-2])
+    third = np.where(second == 0, 0, codes[:-3])
+    counted = ((letter > 0) | (first > 0)) & (np.maximum(np.maximum(letter, first), np.maximum(second, third)) < SYMBOLS)
+    windows = ((third * SYMBOLS + second) * SYMBOLS + first) * SYMBOLS + letter
+    return np.bincount(windows[counted], minlength=SYMBOLS ** 4)
 
 
 def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of four-letter windows over all a-z words of a partition, with three boundaries before each word."""
-    words: Counter = Counter()
-    total = np.zeros(SYMBOLS ** 4)
-
-    def add() -> None:
-        plain = [(w, n) for word, n in words.items() if (w := word.strip(EDGES)).isascii() and w.isalpha()]
-        codes = np.frombuffer(("".join("```" + w for w, _ in plain) + "`").encode(), np.uint8).astype(np.int64) - 96
-        times = np.repeat([n for _, n in plain], [len(w) + 3 for w, _ in plain])
-        windows = ((codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]) * SYMBOLS + codes[3:]
-        inside = (codes[2:-1] > 0) | (codes[3:] > 0)  # others lie between two words
-        total[:] += np.bincount(windows[inside], times[2:][inside], SYMBOLS ** 4)
-        words.clear()
-
+    """Counts of four-letter windows over all texts of a partition."""
+    total = np.zeros(SYMBOLS ** 4, np.int64)
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            words.update((text or "").lower().split())
-            if len(words) > 200_000:
-                add()
-    if words:
-        add()
+        for texts in portions(batch.column(0)):
+            data = np.frombuffer("\n".join(["\n\n", *texts, ""]).encode("utf-8", "surrogatepass"), np.uint8)
+            for start in range(0, len(data) - 3, PORTION):
+                total += letter_windows(data[start:start + PORTION + 3])
     seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], ["letters", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["letters", "n"])
 
 
 def letter_costs(docs: DataFrame, text: str) -> np.ndarray:
@@ -107,35 +131,47 @@ def restore(seen: str, costs: np.ndarray) -> str:
 
 
 class Reader:
-    """Restores words and turns them into hashed features, remembering recent words."""
+    """Restores the words of texts and turns them into hashed features."""
 
-    def __init__(self, costs: np.ndarray, buckets: int, remembered: int = 100_000):
-        self.costs, self.buckets, self.remembered = costs, buckets, remembered
-        self.features = lru_cache(remembered)(self.new_features)
+    def __init__(self, costs: np.ndarray, buckets: int):
+        self.costs, self.buckets = costs, buckets
+        self.remembered = lru_cache(1 << 17)(self.restored)
 
     def __reduce__(self):
-        return Reader, (self.costs, self.buckets, self.remembered)
-
-    def words(self, text: str) -> set[str]:
-        """Distinct words of a whole text in lower case, letters set apart joined again."""
-        text = text.lower()
-        words = set(text.split())
-        if sum(len(w) == 1 for w in words) < 3:
-            return words
-        return set(SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]) if m[0].isascii() else m[0], text).split())
+        return Reader, (self.costs, self.buckets)
 
     def restored(self, word: str) -> str:
         core = word.lstrip(EDGES.replace("$", "")).rstrip(EDGES)
         disguised = REPEATED if core.isalpha() else DISGUISED
         return restore(core, self.costs) if core.isascii() and disguised.search(core) else core
 
-    def new_features(self, word: str) -> tuple[int, ...]:
-        """Buckets of the restored word and of its windows of five bytes."""
-        core = self.restored(word)
-        if not core:
-            return ()
-        framed = f"^{core}$".encode("utf-8", "surrogatepass")
-        return tuple({zlib.crc32(g) % self.buckets for g in (framed, *(framed[i:i + 5] for i in range(len(framed) - 4)))})
+    def words(self, text: str) -> list[str]:
+        """Distinct words of a whole text in lower case, restored; letters set apart are joined again."""
+        text = text.lower()
+        words = set(text.split())
+        if len(words & SINGLES) > 2:
+            words = set(SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]) if m[0].isascii() else m[0], text).split())
+        if any(triple in text for triple in TRIPLES):
+            return [core for word in words if (core := self.remembered(word))]
+        return [core for word in words if (core := word if word.isalpha() else self.remembered(word))]
+
+    def features(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and bucket of every feature: words, and their windows of five bytes with both ends marked."""
+        words = [self.words(text) for text in texts]
+        ends = np.cumsum([0, *map(len, words)])
+        data = np.frombuffer("\n".join(["", *chain.from_iterable(words), *[""] * 4]).encode("utf-8", "surrogatepass"), np.uint8)
+        mark = data == ord("\n")  # stands before and after each word
+        marks = np.flatnonzero(mark)[:ends[-1] + 1]
+        wide = data[:-3].astype(np.uint64)
+        windows = sum((data[i:len(data) - 4 + i].astype(np.uint64) << np.uint64(8 * i) for i in range(5)), np.uint64(0))
+        inside = ~(mark[1:-3] | mark[2:-2] | mark[3:-1])
+        powers = np.cumprod(np.full(len(wide), POWER, np.uint64))
+        undo = np.cumprod(np.full(len(wide), pow(POWER, -1, 1 << 64), np.uint64))
+        whole = np.add.reduceat(wide * powers, marks[:-1]) * undo[marks[:-1]] if len(marks) > 1 else windows[:0]
+        number = np.arange(len(texts))
+        hashes = np.concatenate([windows[inside], whole]) * np.uint64(MIX) >> np.uint64(32)
+        return (np.concatenate([np.repeat(number, np.diff(marks[ends]))[inside], np.repeat(number, np.diff(ends))]),
+                (hashes % np.uint64(self.buckets)).astype(np.int64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -154,8 +190,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     @F.udf(VectorUDT())
     def vector(text: str | None):
-        counts = Counter(f for word in reader.words(text or "") for f in reader.features(word))
-        return Vectors.sparse(buckets, sorted((k, float(v)) for k, v in counts.items()))
+        found, counts = np.unique(reader.features([text or ""])[1], return_counts=True)
+        return Vectors.sparse(buckets, found, counts.astype(float))
 
     rows = stored(marked.repartition("id").select("label", vector("text").alias("features")), "toxicity-examples")
     shares = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).first()
@@ -175,12 +211,14 @@ def toxicity(docs: DataFrame, model: dict, doc_id: str = "doc_id", text: str = "
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        reader, weight_of = Reader(model["costs"], len(model["weights"]), 1), array("f", model["weights"]).__getitem__
-        # Whole numbers add up to the same sum in any order.
-        word_score = lru_cache(400_000)(lambda word: round(2.0 ** 32 * sum(map(weight_of, reader.new_features(word)))))
+        reader = Reader(model["costs"], len(model["weights"]))
+        weights = np.round(model["weights"] * 2.0 ** 32)  # whole numbers add up to the same sum in any order
         for batch in batches:
-            sums = np.array([sum(map(word_score, reader.words(t or ""))) / 2.0 ** 32 for t in batch.column(1).to_pylist()])
-            scores = 1 / (1 + np.exp(-np.clip(sums + model["bias"], -50, 50)))
+            sums = [np.empty(0)]
+            for texts in portions(batch.column(1)):
+                rows, found = reader.features(texts)
+                sums.append(np.bincount(rows, weights[found], len(texts)) / 2.0 ** 32)
+            scores = 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model["bias"], -50, 50)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
