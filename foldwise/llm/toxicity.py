@@ -36,7 +36,7 @@ SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]+[^\W_]){3,}(?![^\s.,!?])")
 EDGES = "\"'`.,;:?!()[]{}<>|*%&#$-_/\\~=+^"
 TRIPLES = [letter * 3 for letter in ascii_lowercase]
 SINGLES = frozenset(ascii_lowercase + digits)
-PORTION = 1 << 20  # characters that are worked on at once
+PORTION = 1 << 18  # characters that are worked on at once
 POWER, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd multipliers of hashes modulo 2 ** 64
 
 # Symbol of each byte: 1 to 26 for letters in either case, 0 for white space and edges, 27 for all others.
