@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.dataset import SPLITS, role
+from foldwise.operators.dataset import SPLITS
 from foldwise.sources.tables import CATEGORICAL_COLUMNS
 
 NUMERIC_COLUMNS = ("MonthlyCharges", "SupportCalls", "PromoCredits")
@@ -22,10 +22,6 @@ def _split_table(examples: DataFrame, splits: Sequence[int]) -> DataFrame:
     return examples.select("*", F.explode(F.array(*[F.lit(s) for s in splits])).alias("split"))
 
 
-def _train_of(split: F.Column) -> F.Column:
-    return ~F.col("is_validation") & ((split < 0) | (F.col("fold") != split))
-
-
 def max_abs_divisors(examples: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS,
                      splits: Sequence[int] = SPLITS) -> DataFrame:
     """Largest absolute training value of each numeric column, per fit (one row per fit)."""
@@ -41,9 +37,12 @@ def max_abs_scale(examples: DataFrame, key: str = "customerID", numeric: Sequenc
     """Each numeric divided by its fit's divisor; a zero or missing divisor leaves it unchanged."""
     div = max_abs_divisors(examples, numeric, splits)
     rows = _split_table(examples.select(key, *numeric), splits).join(F.broadcast(div), "split")
-    scaled = [F.when(F.col(f"_d_{c}").isNull() | (F.col(f"_d_{c}") == 0), F.col(c).cast("double"))
-              .otherwise(F.col(c).cast("double") / F.col(f"_d_{c}")).alias(c) for c in numeric]
-    return rows.select(key, F.col("split").cast("int").alias("split"), *scaled)
+    return rows.select(key, F.col("split").cast("int").alias("split"), *[_scaled(c).alias(c) for c in numeric])
+
+
+def _scaled(column: str) -> F.Column:
+    value, divisor = F.col(column).cast("double"), F.col(f"_d_{column}")
+    return F.when(divisor.isNull() | (divisor == 0), value).otherwise(value / divisor)
 
 
 def vocabularies(examples: DataFrame, categorical: Sequence[str] = CATEGORICAL_COLUMNS,
@@ -74,31 +73,29 @@ def one_hot(examples: DataFrame, key: str = "customerID", categorical: Sequence[
 
 
 def assemble_features(examples: DataFrame, key: str = "customerID", numeric: Sequence[str] = NUMERIC_COLUMNS,
-                      categorical: Sequence[str] = CATEGORICAL_COLUMNS, splits: Sequence[int] = SPLITS) -> DataFrame:
+                      categorical: Sequence[str] = CATEGORICAL_COLUMNS, splits: Sequence[int] = SPLITS,
+                      carry: Sequence[str | F.Column] = ()) -> DataFrame:
     """One dense vector per example and fit: scaled numerics (NULL as 0), then indicators.
 
     Each categorical column gets one entry per training category of the fit,
     in table order; an unseen value leaves its column's entries at zero.
+    ``carry`` names further columns to keep.
     """
-    vocab = vocabularies(examples, categorical, splits)
-    sizes = vocab.groupBy("split", "column_name").agg(F.count(F.lit(1)).alias("_size"))
-    col_order = F.array(*[F.lit(c) for c in categorical])
-    sizes = sizes.withColumn("_ord", F.array_position(col_order, F.col("column_name")))
-    before = Window.partitionBy("split").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per fit and column: a small, bounded table.
-    layout = (sizes.withColumn("_off", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-              .withColumn("_width", F.sum("_size").over(Window.partitionBy("split"))))
-    slots = one_hot(examples, key, categorical, splits).join(F.broadcast(layout), ["split", "column_name"])
-    hot = (slots.groupBy(key, "split")
-           .agg(F.collect_list(F.when(F.col("slot").isNotNull(), F.col("_off") + F.col("slot"))).alias("_on"),
-                F.max("_width").alias("_width")))
-    scaled = max_abs_scale(examples, key, numeric, splits)
-    joined = scaled.join(hot, [key, "split"])
-    indicators = F.transform(F.sequence(F.lit(0), F.col("_width") - 1),
-                             lambda i: F.when(F.array_contains(F.col("_on"), i), F.lit(1.0)).otherwise(F.lit(0.0)))
-    nums = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in numeric])
-    features = F.when(F.col("_width") > 0, F.concat(nums, indicators)).otherwise(nums)
-    return joined.select(key, "split", features.alias("features"))
+    slots = [F.array_sort(F.collect_list(F.when(F.col("column_name") == c, F.struct("slot", "value")))).alias(f"_v_{i}")
+             for i, c in enumerate(categorical)]
+    # One row per fit, about as long as one of its vectors, so the broadcast is no larger than a few result rows.
+    fits = (vocabularies(examples, categorical, splits).groupBy("split").agg(*slots)
+            .join(max_abs_divisors(examples, numeric, splits), "split", "full"))
+    rows = _split_table(examples, splits).join(F.broadcast(fits), "split", "left")
+
+    def indicators(i: int, column: str) -> F.Column:
+        value = F.col(f"`{column}`").cast("string")
+        hot = F.transform(f"_v_{i}", lambda v: F.when(v["value"].eqNullSafe(value), F.lit(1.0)).otherwise(F.lit(0.0)))
+        return F.coalesce(hot, F.array().cast("array<double>"))
+
+    nums = F.array(*[F.coalesce(_scaled(c), F.lit(0.0)) for c in numeric])
+    features = F.concat(nums, *[indicators(i, c) for i, c in enumerate(categorical)])
+    return rows.select(key, "split", features.alias("features"), *carry)
 
 
 def class_weights(examples: DataFrame, scale_pos_weight: float = 3.0, splits: Sequence[int] = SPLITS) -> DataFrame:
@@ -117,12 +114,3 @@ def class_weights(examples: DataFrame, scale_pos_weight: float = 3.0, splits: Se
                          F.when(q < p, F.try_divide(p, q)).otherwise(F.lit(1.0)).alias("negative_weight"))
     return counts.select("split", "positives", "negatives", F.inline(F.array(weight, unbalance))).select(
         "split", "mode", "positives", "negatives", "positive_weight", "negative_weight")
-
-
-def roles(examples: DataFrame, key: str = "customerID") -> DataFrame:
-    return _split_table(examples.select(key, "is_validation", "fold"), SPLITS).select(
-        key, F.col("split").cast("int").alias("split"), role(F.col("split")).alias("subset"))
-
-
-def train_mask(split: F.Column) -> F.Column:
-    return _train_of(split)

@@ -10,7 +10,6 @@ driver: they are reduced to metrics in the same plan, and the metrics
 from __future__ import annotations
 
 import math
-import traceback
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,8 +19,8 @@ from pyspark.sql import types as T
 
 from foldwise.operators import metrics as M
 from foldwise.operators import models
-from foldwise.operators.dataset import SPLITS
-from foldwise.operators.features import assemble_features, roles
+from foldwise.operators.dataset import SPLITS, role
+from foldwise.operators.features import assemble_features
 from foldwise.session import work_path
 
 FOLD_GROUP = ("split", "subset", "iteration")
@@ -29,9 +28,7 @@ FOLD_GROUP = ("split", "subset", "iteration")
 
 def fit_data(examples: DataFrame, key: str = "customerID") -> DataFrame:
     """Per example and fit: features learned on that fit's training rows, role and label."""
-    feats = assemble_features(examples, key)
-    return (feats.join(roles(examples, key), [key, "split"])
-            .join(examples.select(key, "label"), key))
+    return assemble_features(examples, key, carry=[role(F.col("split")).alias("subset"), "label"])
 
 
 def split_metrics(scored: DataFrame, curve_metrics: Sequence[str], key: str = "customerID",
@@ -204,23 +201,43 @@ def records_frame(spark: SparkSession, runs: Sequence[Mapping], long: DataFrame,
             .select("name", "experiment_id", success, error, *[F.col(f"`{c}`") for c in params + curves]))
 
 
+def fit_apart_from_failures(fit: Callable[[Sequence[int]], str], runs: Sequence[int]) -> tuple[list[str], dict[int, str]]:
+    """Results of ``fit`` over ``runs`` together, and the errors of those that fail.
+
+    A batch that fails is halved and fitted again until each failing run stands alone.
+    """
+    try:
+        return [fit(runs)], {}
+    except Exception as e:
+        if len(runs) == 1:
+            return [], {runs[0]: f"{type(e).__name__}: {e}"}
+    half = len(runs) // 2
+    (first, failed), (second, failed_too) = (fit_apart_from_failures(fit, part) for part in (runs[:half], runs[half:]))
+    return first + second, failed | failed_too
+
+
 def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapping], rounds: int,
                         splits: Sequence[int] = SPLITS,
                         curve_metrics: Sequence[str] = ("binary_logloss", "auc", "binary_error",
                                                         "map_10", "map_100", "map_1000")) -> DataFrame:
     """Cross-validate every run with the second-order booster, all fits in one batch.
 
-    Model ``run * len(splits) + i`` is run ``run``'s fit of ``splits[i]``.
+    Model ``run * len(splits) + i`` is run ``run``'s fit of ``splits[i]``.  A run that fails is
+    logged with its error, and the others finish.
     """
     from foldwise.operators import boosting
 
-    models = [{"model": r * len(splits) + i, "split": sp, "params": run["params"]}
-              for r, run in enumerate(runs) for i, sp in enumerate(splits)]
-    scores, _ = boosting.fit_regularized_boosting(spark, examples, models, rounds)
-    split_of = F.element_at(F.array(*[F.lit(sp) for sp in splits]), (F.col("model") % len(splits)) + 1)
-    scored = scores.withColumn("split", split_of).withColumn("run", (F.col("model") / len(splits)).cast("int"))
-    long = split_metrics(scored, curve_metrics, group=("run", "split", "subset", "iteration"))
-    # Stored once: packing reads the curve names and then the values.
-    path = work_path(spark, "run-metrics")
-    long.write.parquet(path)
-    return records_frame(spark, runs, spark.read.parquet(path), {})
+    def fit(chosen: Sequence[int]) -> str:
+        models = [{"model": r * len(splits) + i, "split": sp, "params": runs[r]["params"]}
+                  for r in chosen for i, sp in enumerate(splits)]
+        scores, _ = boosting.fit_regularized_boosting(spark, examples, models, rounds)
+        split_of = F.element_at(F.array(*[F.lit(sp) for sp in splits]), (F.col("model") % len(splits)) + 1)
+        scored = scores.withColumn("split", split_of).withColumn("run", (F.col("model") / len(splits)).cast("int"))
+        # Stored once: packing reads the curve names and then the values.
+        path = work_path(spark, "run-metrics")
+        split_metrics(scored, curve_metrics, group=("run", "split", "subset", "iteration")).write.parquet(path)
+        return path
+
+    paths, errors = fit_apart_from_failures(fit, range(len(runs)))
+    long = spark.read.parquet(*paths) if paths else spark.createDataFrame([], METRIC_SCHEMA)
+    return records_frame(spark, runs, long, errors)

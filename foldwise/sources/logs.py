@@ -54,24 +54,25 @@ def conform_log_types(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
-def with_row_pos(df: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Add ``row_pos``: the record's 0-based position in the log.
+def located(df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Add each row's file and its index there or, in JSON, the split it was read from.
 
-    Must be applied directly on a file scan.  A log that already carries
-    ``row_pos`` (written by this package) keeps it.
+    Must be applied directly on a file scan, which may be a stream.
     """
-    if POSITION_COLUMN in df.columns:
-        return df
-    cols = df.columns
-    path = F.col("_metadata.file_path")
-    if fmt == "parquet":
-        scanned = df.select("*", path.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = (F.col("_metadata.row_index").alias("_row") if fmt == "parquet"
+             else F.col("_metadata.file_block_start").alias("_block"))
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), place)
+
+
+def with_row_pos(scanned: DataFrame) -> DataFrame:
+    """Turn the places of ``located`` rows into ``row_pos``: files count in the order of their paths."""
+    cols = [c for c in scanned.columns if c not in ("_file", "_row", "_block")]
+    if "_row" in scanned.columns:
         per_file = scanned.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     else:
         # Rows of one split are contiguous inside a task, so the id minus the
         # split's smallest id is the row's index within the split.
-        scanned = df.select("*", path.alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-                            F.monotonically_increasing_id().alias("_mid"))
+        scanned = scanned.withColumn("_mid", F.monotonically_increasing_id())
         blocks = (scanned.groupBy("_file", "_block")
                   .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
         wb = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,14 +104,14 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet",
             cols = df.columns
             return df.select(*[F.col(f"`{c}`") for c in cols],
                              F.col("_metadata.row_index").cast("long").alias(POSITION_COLUMN))
-        return with_row_pos(df, "parquet")
+        return with_row_pos(located(df))
     reader = spark.read.option("allowNonNumericNumbers", True).option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(path)
     if POSITION_COLUMN in df.columns:
         return conform_log_types(df)
-    return conform_log_types(with_row_pos(df, "json"))
+    return conform_log_types(with_row_pos(located(df, "json")))
 
 
 def append_log(records: DataFrame, path: str, fmt: str = "json",

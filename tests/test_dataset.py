@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import DATA_ROOT
 from foldwise.functions.draws import keyed_uniform
-from foldwise.operators import dataset
+from foldwise.operators import dataset, features
 from foldwise.sources.tables import read_table
 
 
@@ -44,6 +44,17 @@ def test_assignment_ignores_partitioning(spark):
     assert a.exceptAll(c).count() > 0
 
 
+def test_vectors_use_the_categories_and_ranges_of_their_own_fit(spark):
+    examples = spark.createDataFrame(
+        [("a", 4.0, "x", False, 0), ("b", -2.0, None, False, 1), ("c", None, "y", True, None)],
+        "id string, amount double, kind string, is_validation boolean, fold int")
+    got = features.assemble_features(examples, "id", ("amount",), ("kind",), (-1, 0), carry=["fold"]).collect()
+    assert {(r["id"], r["split"]): r["features"] for r in got} == {
+        ("a", -1): [1.0, 1.0, 0.0], ("b", -1): [-0.5, 0.0, 1.0], ("c", -1): [0.0, 0.0, 0.0],
+        ("a", 0): [2.0, 0.0], ("b", 0): [-1.0, 1.0], ("c", 0): [0.0, 0.0]}
+    assert len(got) == 6
+
+
 def test_fold_roles_partition_training_rows(spark):
     raw = read_table(spark, os.path.join(DATA_ROOT, "sf0.001"), "subscribers")
     roles = dataset.expand_fold_roles(dataset.prepare_examples(raw))

@@ -25,6 +25,21 @@ def test_boosted_search_logs_three_seeds_with_all_curves(spark):
     assert all(len(r[c.name]) == 2 for r in rows for c in curves if r[c.name] is not None)
 
 
+def test_failing_runs_are_set_apart_and_the_others_fitted_once():
+    fitted = []
+
+    def fit(runs):
+        if failing := sorted({2, 5} & set(runs)):
+            raise ValueError(f"cannot fit {failing[0]}")
+        fitted.extend(runs)
+        return "+".join(map(str, runs))
+
+    paths, errors = search.fit_apart_from_failures(fit, range(8))
+    assert errors == {2: "ValueError: cannot fit 2", 5: "ValueError: cannot fit 5"}
+    assert sorted(fitted) == [0, 1, 3, 4, 6, 7]
+    assert "+".join(paths) == "0+1+3+4+6+7"
+
+
 def test_logistic_search_records_failures_without_losing_runs(spark):
     data = model_jobs.fit_table(spark, SMALL)
     runs = [{"name": "t", "experiment_id": 1, "params": {"clf__c": 1.0}},
