@@ -11,7 +11,7 @@ from foldwise.llm.lines import without_repeated_lines
 from foldwise.llm.mixing import mixed
 from foldwise.llm.near_vectors import near_vectors
 from foldwise.llm.nearest import nearest_vectors
-from foldwise.llm.pieces import decoded, encoded
+from foldwise.llm.pieces import encoded
 from foldwise.llm.pseudonyms import pseudonymized
 from foldwise.llm.secrets import BASE_KINDS, secrets_by_document
 from foldwise.llm.sharding import balanced_shards, numbered
@@ -103,10 +103,8 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``pieces``, their number and the text's checksum after decoding them."""
-    tokens = encoded(docs, model_file).select(F.struct("id", "pieces").alias("id"), "pieces")
-    texts = decoded(tokens, model_file)
-    return texts.select(F.col("id.id").alias("doc_id"), F.col("id.pieces").alias("pieces"),
-                        F.size("id.pieces").alias("n_pieces"), F.crc32("text").alias("decoded_crc32"))
+    return encoded(docs, model_file, read_back=True).select(
+        F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"), F.crc32("text").alias("decoded_crc32"))
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-MOST_WORDS, MOST_PAIRS = 1 << 19, 1 << 19  # remembered by each Python worker
+MOST_WORDS, MOST_PAIRS = 1 << 17, 1 << 18  # remembered by each Python worker, some 60 MB
 
 
 class PieceTransducer:
@@ -167,26 +167,29 @@ def transducer(model_file: str) -> PieceTransducer:
     return PieceTransducer(model_file)
 
 
-def encoded(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text",
+            read_back: bool = False) -> DataFrame:
     """One row per document: its id as ``id`` and ``pieces``, the token ids of its whole text.
 
-    Null texts have null pieces, empty texts no pieces.  ``model_file`` must be readable by
-    every executor.
+    Null texts have null pieces, empty texts no pieces.  ``read_back`` adds ``text``, which the
+    same Python worker decodes from the pieces.  ``model_file`` must be readable by every executor.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = transducer(model_file).encode
+        model = transducer(model_file)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = part.column(1)
-                packed = [encode(t or "") for t in texts.to_pylist()]
+                packed = [model.encode(t or "") for t in texts.to_pylist()]
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)),
                                                mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["id", "pieces"])
+                texts = {"text": model.decode(ids)} if read_back else {}
+                yield pa.RecordBatch.from_pydict({"id": part.column(0), "pieces": ids, **texts})
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, pieces array<int>")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, pieces array<int>"
+                                + ", text string" * read_back)
 
 
 def decoded(tokens: DataFrame, model_file: str, doc_id: str = "id", pieces: str = "pieces") -> DataFrame:
