@@ -14,15 +14,22 @@ from foldwise.llm.tables import stored
 
 STEP = 0x9E3779B97F4A7C15  # odd, so that steps can be undone modulo 2 ** 64
 UNDO = pow(STEP, -1, 1 << 64)
+# Thai to Myanmar, Khmer, kana and Han: scripts that put no spaces between words.
+UNSPACED = "([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
 
 
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    """Words between spaces; each character of a script without spaces is a word of its own."""
+    ascii_only = F.octet_length(line) == F.length(line)
+    spaced = F.when(ascii_only, line).otherwise(F.regexp_replace(line, UNSPACED, " $1 "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc`` (id and text identity), ``line`` number, ``line_id`` and ``content`` of every line."""
-    return (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    """``doc`` (id and text identity), ``line`` number, ``line_id`` and ``content`` of every line that is not blank."""
+    # Most lines start with a visible ASCII character, which a comparison tells faster than a pattern.
+    visible = F.col("content").between("!", "~") | F.col("content").rlike(r"[^\s\p{Z}]")
+    return (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(visible)
             .withColumn("line_id", F.unhex(F.md5("content"))))
 
 
@@ -75,7 +82,8 @@ def within_one_word(a: Column, b: Column) -> Column:
 def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line_id`` of every distinct line that has an earlier one within one word edit.
 
-    ``lines`` has each distinct line once with ``first``, its earliest place, and ``halves``.
+    ``lines`` has each distinct line once with ``first``, its earliest place, and ``halves``,
+    null for a line that only exact copies repeat.
     Only lines that share half their words with another go into the deletion neighbourhood;
     no other line can be within one edit.
     """
@@ -112,16 +120,17 @@ def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 8) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, plus ``removed_lines``, their number.
 
-    A line repeats another if their words are equal or one insertion, deletion or replacement
-    apart.  Earliest means smallest id, then line number.  A line goes if any earlier line is
-    that near, whether or not that one stays.  Lines under ``min_words`` words always stay;
-    they carry too little to tell a copy from a common phrase.  Null texts stay null.  Rows
-    equal in id and text count as one document and change alike.
+    A line repeats another if it is equal to it or, from ``min_words`` words on in both, if their
+    words are equal or one insertion, deletion or replacement apart; in shorter lines one word
+    makes too much of a difference.  Earliest means smallest id, then line number.  A line goes
+    if any earlier line is that near, whether or not that one stays.  Blank lines and null texts
+    stay.  Rows equal in id and text count as one document and change alike.
     """
     doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")).alias("doc")
     texts = docs.select(doc, F.col(text).alias("text"))
-    lines = stored(lines_of(texts).withColumn("words", words_of(F.col("content"))).filter(F.size("words") >= min_words)
-                   .select("line_id", F.struct("doc", "line").alias("first"), half_keys(F.col("words")).alias("halves"))
+    halves = F.when(F.size("words") >= min_words, half_keys(F.col("words")))
+    lines = stored(lines_of(texts).withColumn("words", words_of(F.col("content")))
+                   .select("line_id", F.struct("doc", "line").alias("first"), halves.alias("halves"))
                    .groupBy("line_id").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n"),
                                            F.any_value("halves").alias("halves")), "distinct-lines")
     near = stored(near_lines(texts, lines), "near-lines").withColumn("near", F.lit(True))
