@@ -222,13 +222,15 @@ def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence
                                                         "map_10", "map_100", "map_1000")) -> DataFrame:
     """Cross-validate every run with the second-order booster, all fits in one batch.
 
-    Model ``run * len(splits) + i`` is run ``run``'s fit of ``splits[i]``.  A run that fails is
-    logged with its error, and the others finish.
+    Model ``run * len(splits) + i`` is run ``run``'s fit of ``splits[i]``.  A run that holds
+    ``rounds`` trains for that many instead of ``rounds``.  A run that fails is logged with its
+    error, and the others finish.
     """
     from foldwise.operators import boosting
 
     def fit(chosen: Sequence[int]) -> str:
-        models = [{"model": r * len(splits) + i, "split": sp, "params": runs[r]["params"]}
+        models = [{"model": r * len(splits) + i, "split": sp, "params": runs[r]["params"],
+                   "rounds": runs[r].get("rounds")}
                   for r in chosen for i, sp in enumerate(splits)]
         scores, _ = boosting.fit_regularized_boosting(spark, examples, models, rounds)
         split_of = F.element_at(F.array(*[F.lit(sp) for sp in splits]), (F.col("model") % len(splits)) + 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.operators import models, search, trials
+from foldwise.operators import models, records, search, trials
 from foldwise.plans import dataset_jobs
 from foldwise.session import work_path
 from foldwise.sources.logs import append_log, read_log
@@ -81,7 +81,7 @@ def _write_log(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
     return read_log(spark, path, fmt="json")
 
 
-def search_logistic(spark: SparkSession, base_dir: str, n: int = 2, first_id: int = 0,
+def search_logistic(spark: SparkSession, base_dir: str, n: int = 10, first_id: int = 0,
                     seed: int = dataset_jobs.TRIAL_SEED, name: str = "linear-search") -> DataFrame:
     """Random logistic trials, three seeds each, logged one record per run.
 
@@ -112,7 +112,7 @@ def _shared_runs(spark, runs, evaluate, ignore=("clf__random_state",)):
 
 
 def _logged_parameters(log: DataFrame, where) -> list[dict]:
-    """Name, trial and scalar parameters of each selected record, in log order.
+    """Position, name, trial and scalar parameters of each selected record, in log order.
 
     Only these narrow columns reach the driver, one row per run to fit; the
     records' curves stay behind.
@@ -125,7 +125,7 @@ def _logged_parameters(log: DataFrame, where) -> list[dict]:
         d = r.asDict()
         p = {k[len("param_"):]: v for k, v in d.items() if k.startswith("param_") and not isinstance(v, list)
              and v is not None and not (isinstance(v, float) and math.isnan(v))}
-        out.append({"name": d["name"], "experiment_id": d["experiment_id"], "params": p})
+        out.append({"row_pos": d["row_pos"], "name": d["name"], "experiment_id": d["experiment_id"], "params": p})
     return out
 
 
@@ -136,8 +136,7 @@ def replay_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_log(spark, _shared_runs(spark, runs, _logistic_evaluator(fit_table(spark, base_dir))), "replay-logistic")
 
 
-# Rounds of the registered boosted searches: a job parameter, not a property of the data.
-SEARCH_ROUNDS = 3
+SEARCH_ROUNDS = 500  # of every boosted run that a search draws
 
 
 def _boosted_runs(drawn_rows, name: str, n_seeds: int = 3) -> list[dict]:
@@ -150,7 +149,7 @@ def _boosted_runs(drawn_rows, name: str, n_seeds: int = 3) -> list[dict]:
     return runs
 
 
-def search_boosting(spark: SparkSession, base_dir: str, space_name: str = "focused", n: int = 1, first_id: int = 0,
+def search_boosting(spark: SparkSession, base_dir: str, space_name: str = "focused", n: int = 10, first_id: int = 0,
                     seed: int = dataset_jobs.TRIAL_SEED, rounds: int = SEARCH_ROUNDS,
                     name: str = "focused-search") -> DataFrame:
     """Random boosted trials (switches applied), three seeds each, one logged record per run."""
@@ -163,15 +162,16 @@ def search_boosting(spark: SparkSession, base_dir: str, space_name: str = "focus
     return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "search-boosting")
 
 
-def replay_boosting(spark: SparkSession, base_dir: str, rounds: int = SEARCH_ROUNDS) -> DataFrame:
-    """Re-evaluate every boosted record with its own parameters, keeping name, id and seed."""
+def replay_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-evaluate every boosted record with its own parameters and rounds, keeping name, id and seed."""
     log = read_log(spark, f"{base_dir.rstrip('/')}/run_log.parquet")
-    runs = _logged_parameters(log, F.col("param_seed").isNotNull())
+    rounds = {r["row_pos"]: r["rounds"] for r in records.replay_rounds(log).select("row_pos", "rounds").collect()}
+    runs = [{**run, "rounds": rounds[run["row_pos"]]} for run in _logged_parameters(log, F.col("param_seed").isNotNull())]
     examples = dataset_jobs.examples(spark, base_dir)
-    return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "replay-boosting")
+    return _write_log(spark, search.boosted_run_records(spark, examples, runs, SEARCH_ROUNDS), "replay-boosting")
 
 
-def coordinate_search(spark: SparkSession, base_dir: str, n: int = 1, rounds: int = 2) -> DataFrame:
+def coordinate_search(spark: SparkSession, base_dir: str, n: int = 5, rounds: int = SEARCH_ROUNDS) -> DataFrame:
     """Sweep each of the 21 parameters around the first anchor record, fit and log every trial."""
     table = dataset_jobs.coordinate_trial_table(spark, base_dir, n=n).orderBy("experiment_id").collect()
     runs = []
@@ -184,7 +184,7 @@ def coordinate_search(spark: SparkSession, base_dir: str, n: int = 1, rounds: in
     return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "coordinate-search")
 
 
-def fit_regularized_boosting(spark: SparkSession, base_dir: str, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+def fit_regularized_boosting(spark: SparkSession, base_dir: str, rounds: int = 3) -> DataFrame:
     """The second-order booster on the whole training part: every node of every tree."""
     from foldwise.operators import boosting
     params = {"learning_rate": 0.1, "num_leaves": 16, "max_depth": 6, "min_data_in_leaf": 40, "lambda_l1": 0.1,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import DATA_ROOT
 from foldwise.functions.columns import curve_columns
 from foldwise.operators import search
-from foldwise.plans import model_jobs
+from foldwise.plans import dataset_jobs, log_jobs, model_jobs
 
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
 
@@ -25,6 +25,28 @@ def test_boosted_search_logs_three_seeds_with_all_curves(spark):
     assert all(len(r[c.name]) == 2 for r in rows for c in curves if r[c.name] is not None)
 
 
+def test_replay_trains_each_record_for_its_own_rounds(spark, monkeypatch):
+    asked = []
+
+    def keep_runs(spark, examples, runs, rounds):
+        asked.extend(runs)
+        return spark.createDataFrame([("t", 1)], "name string, experiment_id long")
+
+    monkeypatch.setattr(search, "boosted_run_records", keep_runs)
+    model_jobs.replay_boosting(spark, SMALL)
+    expected = {r["row_pos"]: r["rounds"] for r in log_jobs.replay_boosting_rounds(spark, SMALL).collect()}
+    assert {run["row_pos"]: run["rounds"] for run in asked} == expected and len(set(expected.values())) > 1
+
+
+def test_boosted_runs_stop_after_their_own_rounds(spark):
+    params = {"num_leaves": 2, "max_bin": 8, "seed": 1}
+    runs = [{"name": "t", "experiment_id": i, "params": params, "rounds": i} for i in (1, 2)]
+    found = search.boosted_run_records(spark, dataset_jobs.examples(spark, SMALL), runs, 3, splits=(-1,),
+                                       curve_metrics=("binary_logloss",)).orderBy("experiment_id").collect()
+    curves = [r["whole_train_binary_logloss"] for r in found]
+    assert [len(c) for c in curves] == [1, 2] and curves[0][0] == curves[1][0]
+
+
 def test_failing_runs_are_set_apart_and_the_others_fitted_once():
     fitted = []
 
