@@ -29,12 +29,11 @@ LOOKALIKES = {
 }
 SYMBOLS = 27  # word boundary and a to z
 LOOKALIKE_COST, REPEAT_COST, GAP_COST = 1.0, 0.2, 0.1
-REPEATED = re.compile(r"([a-z])\1\1")
-# Signs between or before letters, letters repeated, or four and more letters set apart.
-DISGUISED = re.compile(r"[a-z][0-9@$!|+(<#*]+[a-z]|^[0-9@$!|+(<#*][a-z]{2}|([a-z])\1\1|^(?:[a-z0-9][.*_-]+){3,}[a-z0-9]$")
+# Look-alikes anywhere, or a letter doubled.
+DISGUISED = re.compile(rf"[{re.escape(''.join(LOOKALIKES))}]|([a-z])\1|^(?:[a-z0-9][.*_-]+){{3,}}[a-z0-9]$")
 SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .*_-]+[^\W_]){3,}(?![^\s.,!?])")
 EDGES = "\"'`.,;:?!()[]{}<>|*%&#$-_/\\~=+^"
-TRIPLES = [letter * 3 for letter in ascii_lowercase]
+PLAIN_EDGES = "".join(c for c in EDGES if c not in LOOKALIKES)
 SINGLES = frozenset(ascii_lowercase + digits)
 PORTION = 1 << 18  # characters that are worked on at once
 POWER, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd multipliers of hashes modulo 2 ** 64
@@ -135,25 +134,28 @@ class Reader:
 
     def __init__(self, costs: np.ndarray, buckets: int):
         self.costs, self.buckets = costs, buckets
-        self.remembered = lru_cache(1 << 17)(self.restored)
+        self.remembered = lru_cache(1 << 17)(self.readings)
 
     def __reduce__(self):
         return Reader, (self.costs, self.buckets)
 
-    def restored(self, word: str) -> str:
+    def readings(self, word: str) -> tuple[str, ...]:
+        """The word as spelled, without its edges, and the likeliest word behind it if that is another.
+
+        Both count, because a sign may be punctuation and a doubled letter may be meant.
+        """
         core = word.lstrip(EDGES.replace("$", "")).rstrip(EDGES)
-        disguised = REPEATED if core.isalpha() else DISGUISED
-        return restore(core, self.costs) if core.isascii() and disguised.search(core) else core
+        seen = word.strip(PLAIN_EDGES)
+        meant = restore(seen, self.costs) if seen.isascii() and DISGUISED.search(seen) else core
+        return tuple(w for w in dict.fromkeys((core, meant)) if w)
 
     def words(self, text: str) -> list[str]:
-        """Distinct words of a whole text in lower case, restored; letters set apart are joined again."""
+        """Readings of the distinct words of a whole text in lower case; letters set apart are joined again."""
         text = text.lower()
         words = set(text.split())
         if len(words & SINGLES) > 2:
             words = set(SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]) if m[0].isascii() else m[0], text).split())
-        if any(triple in text for triple in TRIPLES):
-            return [core for word in words if (core := self.remembered(word))]
-        return [core for word in words if (core := word if word.isalpha() else self.remembered(word))]
+        return list(chain.from_iterable(map(self.remembered, words)))
 
     def features(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Text number and bucket of every feature: words, and their windows of five bytes with both ends marked."""
