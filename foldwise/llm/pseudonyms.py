@@ -25,7 +25,7 @@ FINDER = re.compile(r"""
   | (?<![\w.-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])
   | (?<![\w.-])(?P<number>\d(?:[ -]?\d){12,18})(?![\w-])
 """, re.X | re.A)
-HINT = re.compile(r"@|\d\d")
+HINT = re.compile(r"@|\d[ .-]?\d")  # in every text where FINDER finds something
 
 
 def luhn_digit(digits: str) -> str:
