@@ -133,17 +133,16 @@ def run_records(spark: SparkSession, runs: Sequence[Mapping], evaluate: Callable
     def one(i_run):
         i, run = i_run
         try:
-            metrics = evaluate(run["params"]).withColumn("run", F.lit(i))
-            return i, metrics.collect(), None
+            path = work_path(spark, "run-metrics")
+            evaluate(run["params"]).withColumn("run", F.lit(i)).write.parquet(path)
+            return i, path, None
         except Exception as e:
             return i, None, f"{type(e).__name__}: {e}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, enumerate(runs)))
-    # A few dozen values per run: small enough to come back as rows.
-    metric_rows = [(r["split"], r["subset"], r["iteration"], r["metric"], r["value"], r["run"])
-                   for _, rows, _ in results if rows for r in rows]
-    long = spark.createDataFrame(metric_rows, METRIC_SCHEMA)
+    paths = [path for _, path, _ in results if path]
+    long = spark.read.parquet(*paths) if paths else spark.createDataFrame([], METRIC_SCHEMA)
     return records_frame(spark, runs, long, {i: err for i, _, err in results if err is not None})
 
 

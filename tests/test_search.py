@@ -62,6 +62,17 @@ def test_failing_runs_are_set_apart_and_the_others_fitted_once():
     assert "+".join(paths) == "0+1+3+4+6+7"
 
 
+def test_metrics_of_runs_stay_off_the_driver(spark, monkeypatch):
+    values = spark.createDataFrame([(-1, "train", 1, "auc", 0.5)], "split int, subset string, iteration int, metric string, value double")
+    collected = []
+    collect = type(values).collect
+    monkeypatch.setattr(type(values), "collect", lambda df: collected.append(df.columns) or collect(df))
+    runs = [{"name": "t", "experiment_id": i, "params": {"c": 1.0}} for i in range(2)]
+    records = search.run_records(spark, runs, lambda params: values)
+    assert not [columns for columns in collected if "value" in columns]
+    assert [r["whole_train_auc"] for r in records.collect()] == [[0.5], [0.5]]
+
+
 def test_logistic_search_records_failures_without_losing_runs(spark):
     data = model_jobs.fit_table(spark, SMALL)
     runs = [{"name": "t", "experiment_id": 1, "params": {"clf__c": 1.0}},
