@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import blake2b
@@ -17,15 +17,44 @@ ROUNDS = 8
 DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # dates of 1900 to 2099
 
+NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")  # of mail names
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 FINDER = re.compile(r"""
-    (?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-  | (?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)
+    (?<![\w.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)
   | (?<![\w-])(?P<date>(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)(?![\w-])
   | (?<![\w.])(?P<phone>\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)
   | (?<![\w.-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])
   | (?<![\w.-])(?P<number>\d(?:[ -]?\d){12,18})(?![\w-])
 """, re.X | re.A)
-HINT = re.compile(r"@|\d[ .-]?\d")  # in every text where FINDER finds something
+HINT = re.compile(r"@|\d[ .-]?\d")  # in every text that holds a value
+LAYOUT = re.compile(r"\d{3,}(?:[ -]\d{3,})+")  # groups of digits as cards show them
+
+
+def values(text: str) -> list[tuple[str, int, int]]:
+    """``(kind, start, end)`` of everything that looks like a value, in order and without overlaps.
+
+    A mail address is found from its ``@``, with the name read backwards, so a long run of
+    letters is read once however it continues.
+    """
+    mails, at, free = [], text.find("@"), 0
+    while at >= 0:
+        start = at
+        while start > free and text[start - 1] in NAME:
+            start -= 1
+        while start < at and text[start] in "._%+-":
+            start += 1
+        if start < at and (domain := DOMAIN.match(text, at)):
+            mails.append(("mail", start, free := domain.end()))
+        at = text.find("@", at + 1)
+    found, ahead = [], iter([*mails, ("", len(text) + 1, len(text) + 1)])
+    mail = next(ahead)
+    for m in FINDER.finditer(text):
+        while mail[2] <= m.start():
+            found.append(mail)
+            mail = next(ahead)
+        if m.end() <= mail[1]:
+            found.append((m.lastgroup, m.start(), m.end()))
+    return found + [m for m in [mail, *ahead] if m[0]]
 
 
 def luhn_digit(digits: str) -> str:
@@ -83,6 +112,25 @@ class Feistel:
         new = iter(self.text(own, purpose, back))
         return re.sub(r"\d", lambda _: next(new), text)
 
+    def walk(self, text: str, purpose: str, valid: Callable[[str], bool], back: bool = False) -> str:
+        """Like ``digits``, repeated until the number is ``valid``, as ``text`` must be; still a permutation."""
+        text = self.digits(text, purpose, back)
+        while not valid(text):
+            text = self.digits(text, purpose, back)
+        return text
+
+
+def valid_card(text: str) -> bool:
+    """13 to 19 digits that start as cards do and end in their check digit."""
+    digits = re.sub(r"\D", "", text)
+    return 13 <= len(digits) <= 19 and digits[0] in "23456" and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def valid_ssn(text: str) -> bool:
+    """No part is all zeros, and the first is one that is given out."""
+    area, group, serial = text.split("-")
+    return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
 
 def as_date(text: str) -> tuple[date, str] | None:
     for order, pattern in (("%Y-%m-%d", r"(\d{4})-(\d\d)-(\d\d)"), ("%d.%m.%Y", r"(\d\d)\.(\d\d)\.(\d{4})"),
@@ -100,7 +148,7 @@ def pseudonym(kind: str, found: str, feistel: Feistel, back: bool = False) -> st
     """The stand-in of one value in its own format; None if the value is not valid.
 
     A card number keeps a valid check digit, a date stays a date, a mail address keeps its
-    domain and a phone number its country code.
+    domain and a phone number its country code.  Numbers that fail their check are no cards and stay.
     """
     if kind == "mail":
         name, _, domain = found.rpartition("@")
@@ -118,18 +166,16 @@ def pseudonym(kind: str, found: str, feistel: Feistel, back: bool = False) -> st
         code = re.match(r"\+\d{1,3}(?=[ (-])", found)
         start = code.end() if code else 0
         return found[:start] + feistel.digits(found[start:], kind, back)
-    digits = re.sub(r"\D", "", found)
-    if kind == "number" and luhn_digit(digits[:-1]) == digits[-1]:
-        new = feistel.text(digits[:-1], "card", back)
-        new = iter(new + luhn_digit(new))
-        return re.sub(r"\d", lambda _: next(new), found)
-    if kind == "number":
-        # Numbers that fail the check permute among themselves, so the way back tells them apart.
-        new = feistel.digits(found, kind, back)
-        while luhn_digit(re.sub(r"\D", "", new)[:-1]) == new[-1]:
-            new = feistel.digits(new, kind, back)
-        return new
-    return feistel.digits(found, kind, back)
+    if kind == "ssn":
+        return feistel.walk(found, kind, valid_ssn, back) if valid_ssn(found) else None
+    if valid_card(found):
+        return feistel.walk(found, "card", valid_card, back)
+    for part in LAYOUT.finditer(found):  # a card beside other numbers
+        if valid_card(part[0]):
+            before, after = found[:part.start()], found[part.end():]
+            return before + feistel.walk(part[0], "card", lambda new: valid_card(new) and not valid_card(before + new + after),
+                                         back) + after
+    return None
 
 
 def pseudonymized(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str = "text", back: bool = False) -> DataFrame:
@@ -149,16 +195,13 @@ def pseudonymized(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str
         for batch in batches:
             texts, found = [], []
             for text in batch.column(1).to_pylist():
-                here: list[dict] = []
-
-                def replace(m: re.Match) -> str:
-                    new = stand_in(m.lastgroup, m[0])
-                    if new is None:
-                        return m[0]
-                    here.append({"kind": m.lastgroup, "start": m.start(), "end": m.end()})
-                    return new
-
-                texts.append(FINDER.sub(replace, text) if text and HINT.search(text) else text)
+                here, parts, done = [], [], 0
+                for kind, start, end in values(text) if text and HINT.search(text) else ():
+                    if (new := stand_in(kind, text[start:end])) is not None:
+                        here.append({"kind": kind, "start": start, "end": end})
+                        parts += text[done:start], new
+                        done = end
+                texts.append("".join(parts) + text[done:] if parts else text)
                 found.append(here)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(found, spans)],
                                              ["id", "text", "found"])
