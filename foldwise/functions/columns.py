@@ -79,13 +79,19 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def content_hashes(columns: Sequence[Column]) -> list[Column]:
-    """Two independent 64-bit hashes that tell apart nulls, array ends and column positions; NaN equals NaN.
+def content_hashes(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of columns that tell apart nulls, array ends and places; NaN equals NaN.
 
-    Hashing the columns themselves skips nulls, so different rows could agree by shifting values.
+    Hashing skips nulls, so each column goes in with a flag for null, and an array with its
+    length and the flags of its elements.
     """
-    text = F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(columns)]), {"ignoreNullFields": "false"})
-    return [F.xxhash64(text), F.xxhash64(F.lit("second"), text)]
+    parts = []
+    for name in names:
+        column = F.col(f"`{name}`")
+        parts += [column, column.isNull()]
+        if isinstance(df.schema[name].dataType, T.ArrayType):
+            parts += [F.size(column), F.transform(column, lambda x: x.isNull())]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in ("first", "second")]
 
 
 def nan_to_null_array(c: Column) -> Column:

@@ -4,9 +4,11 @@ import os
 import random
 
 from conftest import DATA_ROOT
+from foldwise.functions.columns import content_hashes
 from foldwise.operators import records
 from foldwise.operators.ranking import average_rank
 from foldwise.sources.logs import read_log
+from pyspark.sql import functions as F
 
 
 def _rows(df):
@@ -42,7 +44,7 @@ def test_stale_copies_match_brute_force_across_ranges(spark):
     for p, n, t, ok, s, c1, c2 in data:
         if not ok or t is None:
             continue
-        earlier = [q[0] for q in data if q[0] < p and q[1] == n and q[2] == t and q[3] and q[4] != s
+        earlier = [q[0] for q in data if q[0] < p and q[1] == n and q[2] == t and q[4] != s
                    and _same_curve(q[5], c1) and _same_curve(q[6], c2)]
         if earlier:
             want.append((p, n, t, s, max(earlier)))
@@ -75,3 +77,17 @@ def test_average_rank_matches_brute_force(spark):
         ties = sum(v == x for v in values)
         want.append((g, x, below + (ties + 1) / 2))
     assert got == sorted(want)
+
+
+def test_content_hashes_tell_close_records_apart(spark):
+    nan = float("nan")
+    # Made-up records: stamps half a millisecond apart, values shifted between columns, nulls moved within arrays.
+    rows = [("2026-01-01 00:00:00.000100", "a", None, [1.0, None]), ("2026-01-01 00:00:00.000600", "a", None, [1.0, None]),
+            ("2026-01-01 00:00:00.000100", None, "a", [1.0, None]), ("2026-01-01 00:00:00.000100", "a", None, [None, 1.0]),
+            ("2026-01-01 00:00:00.000100", "a", None, [1.0]), ("2026-01-01 00:00:00.000100", "a", None, None),
+            ("2026-01-01 00:00:00.000100", "a", None, []), ("2026-01-01 00:00:00.000100", "a", None, [nan])]
+    df = spark.createDataFrame(rows + rows[-1:], "t string, x string, y string, z array<double>")
+    df = df.withColumn("t", F.col("t").cast("timestamp_ntz"))
+    for h in content_hashes(df, df.columns):
+        found = [r[0] for r in df.select(h).collect()]
+        assert len(set(found)) == len(rows)
