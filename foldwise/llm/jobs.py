@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.byte_pieces import byte_decoded, byte_encoded
+from foldwise.llm.divergence import divergence
 from foldwise.llm.lines import without_repeated_lines
 from foldwise.llm.mixing import mixed
 from foldwise.llm.near_vectors import near_vectors
@@ -18,6 +20,7 @@ from foldwise.llm.sharding import balanced_shards, numbered
 from foldwise.llm.simhash import near_copies
 from foldwise.llm.tables import stored, text_key
 from foldwise.llm.toxicity import fit_toxicity, toxicity
+from foldwise.llm.vector_codes import vector_codes
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -29,6 +32,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_ranks() -> str:
+    """The byte-level BPE rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def shard_documents(spark: SparkSession, base_dir: str, shards: int = 16) -> DataFrame:
     """Shards of nearly equal bytes that keep equal texts together; null and empty texts count as equal."""
     text = F.coalesce("text", F.lit(""))
@@ -115,3 +123,26 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier line of the corpus up to one word."""
     return without_repeated_lines(table(spark, base_dir, "documents"))
+
+
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings as 16 code bytes, with the squared distance that the codes leave, per vector and label."""
+    def two_digits(code: Column) -> Column:
+        return F.lower(F.lpad(F.hex(code), 2, "0"))
+    return vector_codes(table(spark, base_dir, "embeddings")).select(
+        F.col("id").alias("vec_id"), F.array_join(F.transform("code", two_digits), "").alias("code"), "error", "label_error",
+        "codebooks_sha256")
+
+
+def encode_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every whole text and the bytes they decode to, as digests."""
+    read_back = byte_decoded(byte_encoded(table(spark, base_dir, "documents"), byte_ranks()), byte_ranks())
+    return read_back.select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def audit_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the 50 terms that set each source off most."""
+    return divergence(table(spark, base_dir, "documents"), top=50)
