@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,8 @@ from foldwise.llm.tables import stored
 # Contractions, then letters, digits or other signs with a space before them, then white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STRETCH = 1 << 20  # characters cut into words at once
-BLOCK = 4 << 20    # characters after which documents stop sharing a list of words
+BLOCK = 16 << 20   # characters after which documents stop sharing a list of words
+PARTS, PART_BYTES = 32, 64 << 20  # groups that distinct words are dealt to: at least so many, and one more for so much text
 
 
 @lru_cache(2)
@@ -41,26 +43,49 @@ def words_of(text: str, split: regex.Pattern, edge: regex.Pattern) -> Iterator[p
         at = end
 
 
-def word_blocks(docs: DataFrame, pattern: str) -> DataFrame:
-    """Documents as places in a list of distinct words that neighbouring documents share.
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their low bytes first, then the next ones, which compress to little."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-    One row per document: ``id``, ``block`` and ``places`` (four bytes each), in order.  The first row of
-    a block also holds its ``words``.
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
+    """Texts as positions in lists of distinct words, each shared by a ``block`` of neighbouring documents.
+
+    A block has one row with the ``ids`` of its documents, their numbers of words (``lengths``) and
+    where each word stands in the list, commonest first (``places``).  Its list is dealt over rows with a ``part``, the
+    same for a word in every block, that hold ``words`` and their positions (``at``).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, edge = regex.compile(pattern), regex.compile(r"(?<=\S)\s")
         task, made = TaskContext.get().partitionId(), 0
 
-        def block(ids: pa.Array, texts: list[list[pa.Array]]) -> pa.RecordBatch:
+        def block(ids: pa.Array, texts: list[list[pa.Array]]) -> Iterator[pa.RecordBatch]:
             nonlocal made
             made += 1
             coded = pa.chunked_array([a for text in texts for a in text], pa.string()).combine_chunks().dictionary_encode()
-            places = coded.indices.to_numpy(zero_copy_only=False).astype(np.int32)
-            ends = np.cumsum([0] + [sum(map(len, text)) for text in texts])
-            rows = [places[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-            words = [coded.dictionary.to_pylist()] + [None] * (len(texts) - 1)
-            return pa.RecordBatch.from_arrays([ids, pa.array([task << 32 | made] * len(texts)), pa.array(rows, pa.binary()),
-                                               pa.array(words, pa.list_(pa.string()))], ["id", "block", "places", "words"])
+            places = coded.indices.to_numpy(zero_copy_only=False)
+            commonest = np.argsort(-np.bincount(places, minlength=len(coded.dictionary)), kind="stable")
+            rank = np.empty(len(commonest), np.int64)
+            rank[commonest] = np.arange(len(commonest))
+            part = np.array([zlib.crc32(w) % parts for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.int32)
+            by_part = np.argsort(part, kind="stable")
+            own, starts = np.unique(part[by_part], return_index=True)
+            ends = pa.array([*starts, len(part)], pa.int32())
+            kinds = {"block": pa.int64(), "ids": pa.list_(ids.type), "lengths": pa.list_(pa.int32()), "places": pa.binary(),
+                     "part": pa.int32(), "words": pa.list_(pa.string()), "at": pa.list_(pa.int32())}
+
+            def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+                columns["block"] = pa.array([task << 32 | made] * n, pa.int64())
+                return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(n, kind)) for c, kind in kinds.items()], list(kinds))
+
+            yield rows(1, ids=pa.ListArray.from_arrays([0, len(ids)], ids), places=pa.array([packed(rank[places])]),
+                       lengths=pa.array([[sum(map(len, text)) for text in texts]], pa.list_(pa.int32())))
+            yield rows(len(own), part=pa.array(own), at=pa.ListArray.from_arrays(ends, pa.array(rank[by_part].astype(np.int32))),
+                       words=pa.ListArray.from_arrays(ends, coded.dictionary.take(pa.array(by_part))))
 
         for batch in batches:
             texts, held, start = [], 0, 0
@@ -69,52 +94,68 @@ def word_blocks(docs: DataFrame, pattern: str) -> DataFrame:
                 texts.append(list(words_of(text, split, edge)))
                 held += len(text)
                 if held >= BLOCK:
-                    yield block(batch.column(0)[start:start + len(texts)], texts)
+                    yield from block(batch.column(0)[start:start + len(texts)], texts)
                     start, texts, held = start + len(texts), [], 0
             if texts:
-                yield block(batch.column(0)[start:], texts)
+                yield from block(batch.column(0)[start:], texts)
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, block long, places binary, words array<string>")
+    return docs.mapInArrow(run, f"block long, ids array<{docs.schema['id'].dataType.simpleString()}>, lengths array<int>, "
+                                "places binary, part int, words array<string>, at array<int>")
 
 
-def word_ids(words: DataFrame, ranks_file: str) -> DataFrame:
-    """Token ids of each ``word``, which is merged as one piece."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_ids(lists: DataFrame, ranks_file: str) -> DataFrame:
+    """Token ids of all ``words``, one after another, and their number for each word (``sizes``), by ``block``.
+
+    All words of a part meet, and each distinct one is merged once.
+    """
+    def encode(part: pa.Table) -> pa.Table:
         encoding = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=token_bytes(ranks_file), special_tokens={})
-        for batch in batches:
-            ids = [encoding.encode_ordinary(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+        lists = part["words"].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        ids = pa.array([encoding.encode_ordinary(word) for word in coded.dictionary.to_pylist()], pa.list_(pa.int32()))
+        found = ids.take(coded.indices)
+        sizes = found.value_lengths()
+        word_ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        id_ends = np.concatenate([[0], np.cumsum(sizes.to_numpy())])[word_ends]
+        return pa.table({"held_in": part["block"], "at": part["at"], "sizes": listed(word_ends, sizes),
+                         "token_ids": listed(id_ends, found.flatten())})
+
+    return (lists.select("block", "part", "words", "at").groupBy("part")
+            .applyInArrow(encode, "held_in long, at array<int>, sizes array<int>, token_ids array<int>"))
+
 
-    return words.select("word").mapInArrow(run, "word string, ids array<int>")
+def listed(ends: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
 
 def gathered(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Token ids of a block's documents: each word's ids wherever the word stands."""
-    ids = words.sort_by("place")["ids"].combine_chunks()
-    sizes = ids.value_lengths().to_numpy(zero_copy_only=False)
-    own = texts["places"].to_pylist()
-    places = np.frombuffer(b"".join(own), np.int32)
-    word_ends = np.concatenate([[0], np.cumsum(sizes[places])])
-    text_ends = word_ends[np.cumsum([0] + [len(p) // 4 for p in own])]
-    tokens = ids.take(pa.array(places)).flatten()
-    return pa.table({"id": texts["id"], "ids": pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), tokens)})
+    at, sizes, ids = (words[name].combine_chunks().flatten() for name in ("at", "sizes", "token_ids"))
+    in_order = np.argsort(at.to_numpy(zero_copy_only=False))
+    ends = np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False))])
+    places = in_order[unpacked(texts["places"][0].as_py())]
+    word_ends = np.concatenate([[0], np.cumsum((ends[1:] - ends[:-1])[places])])
+    lengths = texts["lengths"].combine_chunks().flatten().to_numpy()
+    text_ends = word_ends[np.concatenate([[0], np.cumsum(lengths)])]
+    tokens = listed(ends, ids).take(pa.array(places)).flatten()
+    return pa.table({"id": texts["ids"].combine_chunks().flatten(), "ids": listed(text_ends, tokens)})
 
 
 def byte_encoded(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = WORDS) -> DataFrame:
     """One row per document: ``id`` and the token ``ids`` of its whole text.
 
-    Texts are cut into words by ``pattern``; the distinct words of the corpus are shuffled, encoded
-    once each and joined back to the places where they stand.  Null and empty texts have no
+    Texts are cut into words by ``pattern``; the distinct words of the corpus are shuffled with their positions,
+    encoded once each and joined back to the places where they stand.  Null and empty texts have no
     tokens.  Ids and texts may repeat; every row is kept.  ``ranks_file`` must be readable on
     every executor.
     """
-    blocks = stored(word_blocks(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), pattern), "word-blocks")
-    listed = blocks.filter(F.col("words").isNotNull()).select(
-        F.col("block").alias("held_in"), F.posexplode("words").alias("place", "word"))
-    encoded = stored(word_ids(listed.select("word").distinct(), ranks_file), "encoded-words")
-    lists = listed.join(encoded, "word").select("held_in", "place", "ids")
-    return (blocks.select("block", "id", "places").groupBy("block").cogroup(lists.groupBy("held_in"))
-            .applyInArrow(gathered, f"id {blocks.schema['id'].dataType.simpleString()}, ids array<int>"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = stored(word_blocks(rows, pattern, PARTS + size // PART_BYTES), "word-blocks")
+    lists = word_ids(blocks.filter(F.col("part").isNotNull()), ranks_file)
+    texts = blocks.filter(F.col("part").isNull()).select("block", "ids", "lengths", "places")
+    return (texts.groupBy("block").cogroup(lists.groupBy("held_in"))
+            .applyInArrow(gathered, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"))
 
 
 def byte_decoded(encoded: DataFrame, ranks_file: str) -> DataFrame:
