@@ -6,6 +6,7 @@ import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from foldwise.llm.tables import stored
 
 # Contractions, then letters, digits or other signs with a space before them, then white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BETWEEN = b"\xff"  # between words; no text has this byte
 STRETCH = 1 << 20  # characters cut into words at once
 BLOCK = 16 << 20   # characters after which documents stop sharing a list of words
 PARTS, PART_BYTES = 32, 64 << 20  # groups that distinct words are dealt to: at least so many, and one more for so much text
@@ -49,7 +51,7 @@ def packed(numbers: np.ndarray) -> bytes:
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
 def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
@@ -57,7 +59,8 @@ def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
 
     A block has one row with the ``ids`` of its documents, their numbers of words (``lengths``) and
     where each word stands in the list, commonest first (``places``).  Its list is dealt over rows with a ``part``, the
-    same for a word in every block, that hold ``words`` and their positions (``at``).
+    same for a word in every block, that hold ``words`` and the steps between their positions (``at``).
+    All but ids and lengths are packed, so that little is stored and shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, edge = regex.compile(pattern), regex.compile(r"(?<=\S)\s")
@@ -71,12 +74,13 @@ def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
             commonest = np.argsort(-np.bincount(places, minlength=len(coded.dictionary)), kind="stable")
             rank = np.empty(len(commonest), np.int64)
             rank[commonest] = np.arange(len(commonest))
-            part = np.array([zlib.crc32(w) % parts for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.int32)
+            words = np.array(coded.dictionary.cast(pa.binary()).to_pylist(), object)[commonest]
+            part = np.array([zlib.crc32(word) % parts for word in words], np.int32)
             by_part = np.argsort(part, kind="stable")
             own, starts = np.unique(part[by_part], return_index=True)
-            ends = pa.array([*starts, len(part)], pa.int32())
+            lists = np.split(by_part, starts[1:]) if len(own) else []
             kinds = {"block": pa.int64(), "ids": pa.list_(ids.type), "lengths": pa.list_(pa.int32()), "places": pa.binary(),
-                     "part": pa.int32(), "words": pa.list_(pa.string()), "at": pa.list_(pa.int32())}
+                     "part": pa.int32(), "words": pa.binary(), "at": pa.binary()}
 
             def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
                 columns["block"] = pa.array([task << 32 | made] * n, pa.int64())
@@ -84,8 +88,8 @@ def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
 
             yield rows(1, ids=pa.ListArray.from_arrays([0, len(ids)], ids), places=pa.array([packed(rank[places])]),
                        lengths=pa.array([[sum(map(len, text)) for text in texts]], pa.list_(pa.int32())))
-            yield rows(len(own), part=pa.array(own), at=pa.ListArray.from_arrays(ends, pa.array(rank[by_part].astype(np.int32))),
-                       words=pa.ListArray.from_arrays(ends, coded.dictionary.take(pa.array(by_part))))
+            yield rows(len(own), part=pa.array(own), at=pa.array([packed(np.diff(at, prepend=0)) for at in lists], pa.binary()),
+                       words=pa.array([zlib.compress(BETWEEN.join(words[at]), 1) for at in lists], pa.binary()))
 
         for batch in batches:
             texts, held, start = [], 0, 0
@@ -100,45 +104,43 @@ def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
                 yield from block(batch.column(0)[start:], texts)
 
     return docs.mapInArrow(run, f"block long, ids array<{docs.schema['id'].dataType.simpleString()}>, lengths array<int>, "
-                                "places binary, part int, words array<string>, at array<int>")
+                                "places binary, part int, words binary, at binary")
 
 
 def word_ids(lists: DataFrame, ranks_file: str) -> DataFrame:
-    """Token ids of all ``words``, one after another, and their number for each word (``sizes``), by ``block``.
+    """Token ids of all ``words``, one after another, and their number for each word (``sizes``), packed, by block.
 
     All words of a part meet, and each distinct one is merged once.
     """
     def encode(part: pa.Table) -> pa.Table:
         encoding = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=token_bytes(ranks_file), special_tokens={})
-        lists = part["words"].combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        ids = pa.array([encoding.encode_ordinary(word) for word in coded.dictionary.to_pylist()], pa.list_(pa.int32()))
-        found = ids.take(coded.indices)
-        sizes = found.value_lengths()
-        word_ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        id_ends = np.concatenate([[0], np.cumsum(sizes.to_numpy())])[word_ends]
-        return pa.table({"held_in": part["block"], "at": part["at"], "sizes": listed(word_ends, sizes),
-                         "token_ids": listed(id_ends, found.flatten())})
+        merged = lru_cache(None)(lambda word: encoding.encode_ordinary(word.decode()))
+        rows = []
+        for words in part["words"]:
+            ids = [merged(word) for word in zlib.decompress(words.as_py()).split(BETWEEN)]
+            rows.append((packed(np.array(list(map(len, ids)))), packed(np.array(list(chain.from_iterable(ids))))))
+        return pa.table({"held_in": part["block"], "at": part["at"], "sizes": pa.array([r[0] for r in rows], pa.binary()),
+                         "token_ids": pa.array([r[1] for r in rows], pa.binary())})
 
     return (lists.select("block", "part", "words", "at").groupBy("part")
-            .applyInArrow(encode, "held_in long, at array<int>, sizes array<int>, token_ids array<int>"))
-
-
-def listed(ends: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+            .applyInArrow(encode, "held_in long, at binary, sizes binary, token_ids binary"))
 
 
 def gathered(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Token ids of a block's documents: each word's ids wherever the word stands."""
-    at, sizes, ids = (words[name].combine_chunks().flatten() for name in ("at", "sizes", "token_ids"))
-    in_order = np.argsort(at.to_numpy(zero_copy_only=False))
-    ends = np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False))])
-    places = in_order[unpacked(texts["places"][0].as_py())]
-    word_ends = np.concatenate([[0], np.cumsum((ends[1:] - ends[:-1])[places])])
-    lengths = texts["lengths"].combine_chunks().flatten().to_numpy()
-    text_ends = word_ends[np.concatenate([[0], np.cumsum(lengths)])]
-    tokens = listed(ends, ids).take(pa.array(places)).flatten()
-    return pa.table({"id": texts["ids"].combine_chunks().flatten(), "ids": listed(text_ends, tokens)})
+    def joined(name: str, steps: bool = False) -> np.ndarray:
+        rows = [unpacked(row.as_py()) for row in words[name]]
+        return np.concatenate([np.cumsum(row) if steps else row for row in rows] or [np.empty(0, np.int64)])
+
+    def ends(lengths: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+
+    sizes = joined("sizes")
+    places = np.argsort(joined("at", steps=True))[unpacked(texts["places"][0].as_py())]
+    lists = pa.ListArray.from_arrays(pa.array(ends(sizes)), pa.array(joined("token_ids").astype(np.int32)))
+    text_ends = ends(sizes[places])[ends(texts["lengths"].combine_chunks().flatten().to_numpy())]
+    ids = pa.ListArray.from_arrays(pa.array(text_ends), lists.take(pa.array(places)).flatten())
+    return pa.table({"id": texts["ids"].combine_chunks().flatten(), "ids": ids})
 
 
 def byte_encoded(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = WORDS) -> DataFrame:
