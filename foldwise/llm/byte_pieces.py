@@ -24,7 +24,7 @@ from foldwise.llm.tables import stored
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BETWEEN = b"\xff"  # between words; no text has this byte
 STRETCH = 1 << 20  # characters cut into words at once
-BLOCK = 16 << 20   # characters after which documents stop sharing a list of words
+BLOCK = 6 << 20    # characters after which documents stop sharing a list of words
 PARTS, PART_BYTES = 32, 64 << 20  # groups that distinct words are dealt to: at least so many, and one more for so much text
 
 
