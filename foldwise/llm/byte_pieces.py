@@ -51,7 +51,7 @@ def packed(numbers: np.ndarray) -> bytes:
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().view(np.int32)
 
 
 def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
@@ -130,21 +130,22 @@ def gathered(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Token ids of a block's documents: each word's ids wherever the word stands."""
     def joined(name: str, steps: bool = False) -> np.ndarray:
         rows = [unpacked(row.as_py()) for row in words[name]]
-        return np.concatenate([np.cumsum(row) if steps else row for row in rows] or [np.empty(0, np.int64)])
+        return np.concatenate([np.cumsum(row) if steps else row for row in rows] or [np.empty(0, np.int32)])
 
     def ends(lengths: np.ndarray) -> np.ndarray:
         return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
     sizes = joined("sizes")
     places = np.argsort(joined("at", steps=True))[unpacked(texts["places"][0].as_py())]
-    lists = pa.ListArray.from_arrays(pa.array(ends(sizes)), pa.array(joined("token_ids").astype(np.int32)))
+    lists = pa.ListArray.from_arrays(pa.array(ends(sizes)), pa.array(joined("token_ids")))
     text_ends = ends(sizes[places])[ends(texts["lengths"].combine_chunks().flatten().to_numpy())]
     ids = pa.ListArray.from_arrays(pa.array(text_ends), lists.take(pa.array(places)).flatten())
     return pa.table({"id": texts["ids"].combine_chunks().flatten(), "ids": ids})
 
 
-def byte_encoded(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = WORDS) -> DataFrame:
-    """One row per document: ``id`` and the token ``ids`` of its whole text.
+def byte_encoded(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str = "text", pattern: str = WORDS,
+                 read_back: bool = False) -> DataFrame:
+    """One row per document: ``id`` and the token ``ids`` of its whole text, with ``read_back`` also their ``bytes``.
 
     Texts are cut into words by ``pattern``; the distinct words of the corpus are shuffled with their positions,
     encoded once each and joined back to the places where they stand.  Null and empty texts have no
@@ -156,8 +157,28 @@ def byte_encoded(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text:
     blocks = stored(word_blocks(rows, pattern, PARTS + size // PART_BYTES), "word-blocks")
     lists = word_ids(blocks.filter(F.col("part").isNotNull()), ranks_file)
     texts = blocks.filter(F.col("part").isNull()).select("block", "ids", "lengths", "places")
+
+    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+        found = gathered(texts, words)
+        return found.append_column("bytes", bytes_of(found["ids"].combine_chunks(), ranks_file)) if read_back else found
+
     return (texts.groupBy("block").cogroup(lists.groupBy("held_in"))
-            .applyInArrow(gathered, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"))
+            .applyInArrow(assemble, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", bytes binary" * read_back))
+
+
+@lru_cache(2)
+def token_table(ranks_file: str) -> pa.Array:
+    """Bytes of every token at the place of its id."""
+    by_id = {i: token for token, i in token_bytes(ranks_file).items()}
+    return pa.array([by_id.get(i) for i in range(max(by_id, default=0) + 1)], pa.binary())
+
+
+def bytes_of(lists: pa.ListArray, ranks_file: str) -> pa.Array:
+    """Lists of ids joined to the table of token bytes, and each list's bytes in a row."""
+    ids, table = lists.flatten(), token_table(ranks_file)
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), table.take(pc.if_else(known, ids, None))), b"")
 
 
 def byte_decoded(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -166,15 +187,8 @@ def byte_decoded(encoded: DataFrame, ranks_file: str) -> DataFrame:
     The bytes need not be whole characters.  They are null if an id is null or has no token, and empty without ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {i: token for token, i in token_bytes(ranks_file).items()}
-        table = pa.array([by_id.get(i) for i in range(max(by_id, default=0) + 1)], pa.binary())
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index("ids"))
-            ids = lists.flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
-            tokens = table.take(pc.if_else(known, ids, None))
-            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), tokens), b"")
+            texts = bytes_of(batch.column(batch.schema.get_field_index("ids")), ranks_file)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "bytes"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("bytes", T.BinaryType())]))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.byte_pieces import byte_decoded, byte_encoded
+from foldwise.llm.byte_pieces import byte_encoded
 from foldwise.llm.divergence import divergence
 from foldwise.llm.lines import without_repeated_lines
 from foldwise.llm.mixing import mixed
@@ -136,7 +136,7 @@ def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte-level BPE ids of every whole text and the bytes they decode to, as digests."""
-    read_back = byte_decoded(byte_encoded(table(spark, base_dir, "documents"), byte_ranks()), byte_ranks())
+    read_back = byte_encoded(table(spark, base_dir, "documents"), byte_ranks(), read_back=True)
     return read_back.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
