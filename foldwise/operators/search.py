@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foldwise.functions.columns import METRICS
 from foldwise.operators import metrics as M
-from foldwise.operators import models
+from foldwise.operators import boosting, models
 from foldwise.operators.dataset import SPLITS, role
 from foldwise.operators.features import assemble_features
 from foldwise.session import work_path
@@ -84,8 +85,7 @@ def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float
 
 
 def cross_validate_boosting(data: DataFrame, params: Mapping, rounds: int = 5, splits: Sequence[int] = SPLITS,
-                            curve_metrics: Sequence[str] = ("binary_logloss", "auc", "binary_error",
-                                                            "map_10", "map_100", "map_1000"),
+                            curve_metrics: Sequence[str] = METRICS,
                             parallelism: int = len(SPLITS)) -> DataFrame:
     """Six boosted fits with per-round curves of every metric on every subset (17 pairs)."""
     def fit(s):
@@ -200,45 +200,39 @@ def records_frame(spark: SparkSession, runs: Sequence[Mapping], long: DataFrame,
             .select("name", "experiment_id", success, error, *[F.col(f"`{c}`") for c in params + curves]))
 
 
-def fit_apart_from_failures(fit: Callable[[Sequence[int]], str], runs: Sequence[int]) -> tuple[list[str], dict[int, str]]:
-    """Results of ``fit`` over ``runs`` together, and the errors of those that fail.
+def run_name(params: Mapping) -> tuple:
+    """Equal for runs that train alike."""
+    return tuple(sorted((k, str(v)) for k, v in params.items() if _param_value(v) is not None))
 
-    A batch that fails is halved and fitted again until each failing run stands alone.
+
+def boosted_curves(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapping], rounds: int,
+                   splits: Sequence[int] = SPLITS, curve_metrics: Sequence[str] = METRICS) -> tuple[DataFrame, dict[int, str]]:
+    """Metrics per round of every run by the second-order booster, as a stored long table, and the errors of failing runs.
+
+    A run that holds ``rounds`` trains for that many instead of ``rounds``.  Runs with equal parameters are
+    trained once, for the longest of them, and the others take their part of its curves.
     """
-    try:
-        return [fit(runs)], {}
-    except Exception as e:
-        if len(runs) == 1:
-            return [], {runs[0]: f"{type(e).__name__}: {e}"}
-    half = len(runs) // 2
-    (first, failed), (second, failed_too) = (fit_apart_from_failures(fit, part) for part in (runs[:half], runs[half:]))
-    return first + second, failed | failed_too
+    distinct: dict[tuple, int] = {}
+    fit_of = [distinct.setdefault(run_name(run["params"]), len(distinct)) for run in runs]
+    own = [run.get("rounds") or rounds for run in runs]
+    longest = [max((n for f, n in zip(fit_of, own) if f == fit), default=0) for fit in range(len(distinct))]
+    models = [{"model": fit * len(splits) + i, "split": split, "params": runs[fit_of.index(fit)]["params"], "rounds": longest[fit]}
+              for fit in range(len(distinct)) for i, split in enumerate(splits)]
+    scores, _, failed = boosting.fit_regularized_boosting(spark, examples, models, rounds)
+    split_of = F.get(F.lit(list(splits)), F.col("model") % len(splits))
+    scored = scores.withColumn("split", split_of).withColumn("fit", F.floor(F.col("model") / len(splits)).cast("int"))
+    values = split_metrics(scored, curve_metrics, group=("fit", "split", "subset", "iteration"))
+    members = spark.createDataFrame([(i, fit, n) for i, (fit, n) in enumerate(zip(fit_of, own))], "run int, fit int, rounds int")
+    path = work_path(spark, "run-metrics")  # stored once: packing reads the curve names and then the values
+    (values.join(F.broadcast(members), "fit").where("iteration <= rounds")  # one row per run
+     .select("run", "split", "subset", "iteration", "metric", "value").write.parquet(path))
+    errors = {model // len(splits): error for model, error in failed.items()}
+    return spark.read.parquet(path), {i: errors[fit] for i, fit in enumerate(fit_of) if fit in errors}
 
 
 def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapping], rounds: int,
-                        splits: Sequence[int] = SPLITS,
-                        curve_metrics: Sequence[str] = ("binary_logloss", "auc", "binary_error",
-                                                        "map_10", "map_100", "map_1000")) -> DataFrame:
-    """Cross-validate every run with the second-order booster, all fits in one batch.
-
-    Model ``run * len(splits) + i`` is run ``run``'s fit of ``splits[i]``.  A run that holds
-    ``rounds`` trains for that many instead of ``rounds``.  A run that fails is logged with its
-    error, and the others finish.
-    """
-    from foldwise.operators import boosting
-
-    def fit(chosen: Sequence[int]) -> str:
-        models = [{"model": r * len(splits) + i, "split": sp, "params": runs[r]["params"],
-                   "rounds": runs[r].get("rounds")}
-                  for r in chosen for i, sp in enumerate(splits)]
-        scores, _ = boosting.fit_regularized_boosting(spark, examples, models, rounds)
-        split_of = F.element_at(F.array(*[F.lit(sp) for sp in splits]), (F.col("model") % len(splits)) + 1)
-        scored = scores.withColumn("split", split_of).withColumn("run", (F.col("model") / len(splits)).cast("int"))
-        # Stored once: packing reads the curve names and then the values.
-        path = work_path(spark, "run-metrics")
-        split_metrics(scored, curve_metrics, group=("run", "split", "subset", "iteration")).write.parquet(path)
-        return path
-
-    paths, errors = fit_apart_from_failures(fit, range(len(runs)))
-    long = spark.read.parquet(*paths) if paths else spark.createDataFrame([], METRIC_SCHEMA)
-    return records_frame(spark, runs, long, errors)
+                        splits: Sequence[int] = SPLITS, curve_metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Log records of runs cross-validated with the second-order booster; a failing run is logged with its error."""
+    values, errors = boosted_curves(spark, examples, runs, rounds, splits, curve_metrics)
+    failed = spark.createDataFrame([(i,) for i in errors], "run int")
+    return records_frame(spark, runs, values.join(F.broadcast(failed), "run", "left_anti"), errors)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.operators import models, records, search, trials
+from foldwise.functions.columns import METRICS, SUBSETS
+from foldwise.operators import boosting, models, records, search, trials
+from foldwise.operators.dataset import SPLITS
 from foldwise.plans import dataset_jobs
 from foldwise.session import work_path
 from foldwise.sources.logs import append_log, read_log
@@ -162,11 +164,36 @@ def search_boosting(spark: SparkSession, base_dir: str, space_name: str = "focus
     return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "search-boosting")
 
 
-def replay_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-evaluate every boosted record with its own parameters and rounds, keeping name, id and seed."""
+def logged_boosted_runs(spark: SparkSession, base_dir: str) -> list[dict]:
+    """Every boosted record's place, name, trial and parameters, and the rounds it trained for."""
     log = read_log(spark, f"{base_dir.rstrip('/')}/run_log.parquet")
     rounds = {r["row_pos"]: r["rounds"] for r in records.replay_rounds(log).select("row_pos", "rounds").collect()}
-    runs = [{**run, "rounds": rounds[run["row_pos"]]} for run in _logged_parameters(log, F.col("param_seed").isNotNull())]
+    return [{**run, "rounds": rounds[run["row_pos"]]} for run in _logged_parameters(log, F.col("param_seed").isNotNull())]
+
+
+def fit_regularized_boosting_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curves of seven metrics for every boosted record, trained anew with its own parameters, seed and rounds.
+
+    Every record has a value for each round, split, subset and metric; it is null where the metric is undefined
+    or the fit failed.
+    """
+    runs = logged_boosted_runs(spark, base_dir)
+    metrics = (*METRICS, "kldiv")
+    found, _ = search.boosted_curves(spark, dataset_jobs.examples(spark, base_dir), runs, SEARCH_ROUNDS, curve_metrics=metrics)
+    rows = spark.createDataFrame([(i, r["row_pos"], r["name"], r["experiment_id"], r["params"]["seed"], r["rounds"])
+                                  for i, r in enumerate(runs)],
+                                 "run int, row_pos long, name string, experiment_id long, seed long, rounds int")
+    pairs = F.array(*[F.struct(F.lit(split).alias("split"), F.lit(subset).alias("subset"))
+                      for split in SPLITS for subset in SUBSETS if split >= 0 or subset != "dev"])
+    places = (rows.select("*", F.inline(pairs)).withColumn("metric", F.explode(F.lit(list(metrics))))
+              .withColumn("iteration", F.explode(F.sequence(F.lit(1), F.col("rounds")))))
+    return (places.join(found, ["run", "split", "subset", "metric", "iteration"], "left")
+            .select("row_pos", "name", "experiment_id", "seed", "split", "subset", "metric", "iteration", "value"))
+
+
+def replay_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-evaluate every boosted record with its own parameters and rounds, keeping name, id and seed."""
+    runs = logged_boosted_runs(spark, base_dir)
     examples = dataset_jobs.examples(spark, base_dir)
     return _write_log(spark, search.boosted_run_records(spark, examples, runs, SEARCH_ROUNDS), "replay-boosting")
 
@@ -186,21 +213,19 @@ def coordinate_search(spark: SparkSession, base_dir: str, n: int = 5, rounds: in
 
 def fit_regularized_boosting(spark: SparkSession, base_dir: str, rounds: int = 3) -> DataFrame:
     """The second-order booster on the whole training part: every node of every tree."""
-    from foldwise.operators import boosting
     params = {"learning_rate": 0.1, "num_leaves": 16, "max_depth": 6, "min_data_in_leaf": 40, "lambda_l1": 0.1,
               "lambda_l2": 1.0, "min_gain_to_split": 0.01, "max_delta_step": 2.0, "max_cat_to_onehot": 4,
               "max_cat_threshold": 8, "min_data_per_group": 50, "cat_smooth": 10.0, "cat_l2": 10.0,
               "bagging_fraction": 0.8, "bagging_freq": 1, "feature_fraction": 0.9, "seed": 7, "max_bin": 63,
               "is_unbalance": True}
-    _, trees = boosting.fit_regularized_boosting(spark, dataset_jobs.examples(spark, base_dir),
-                                                 [{"model": 0, "split": -1, "params": params}], rounds)
+    _, trees, _ = boosting.fit_regularized_boosting(spark, dataset_jobs.examples(spark, base_dir),
+                                                    [{"model": 0, "split": -1, "params": params}], rounds)
     return trees.drop("model")
 
 
 def bin_features(spark: SparkSession, base_dir: str, max_bin: int = 255, min_data_in_bin: int = 3,
                  sample_cnt: int = 200000, seed: int = 0) -> DataFrame:
     """Quantile bins of each numeric feature for the whole fit, with training rows per bin."""
-    from foldwise.operators import boosting
     examples = dataset_jobs.examples(spark, base_dir)
     model = {"model": 0, "split": -1, "settings": boosting.settings(
         {"max_bin": max_bin, "min_data_in_bin": min_data_in_bin, "bin_construct_sample_cnt": sample_cnt, "seed": seed})}
@@ -212,6 +237,5 @@ def bin_features(spark: SparkSession, base_dir: str, max_bin: int = 255, min_dat
 def bagging_masks(spark: SparkSession, base_dir: str, rounds: int = 6, bagging_fraction: float = 0.8,
                   bagging_freq: int = 2, feature_fraction: float = 0.5, seed: int = 1) -> DataFrame:
     """Rows in each round's bag (training part) and the features each tree may use."""
-    from foldwise.operators import boosting
     train = dataset_jobs.examples(spark, base_dir).where(~F.col("is_validation"))
     return boosting.bagging_table(train, rounds, bagging_fraction, bagging_freq, feature_fraction, seed)

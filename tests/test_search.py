@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import DATA_ROOT
 from foldwise.functions.columns import curve_columns
-from foldwise.operators import search
+from foldwise.operators import boosting, search
 from foldwise.plans import dataset_jobs, log_jobs, model_jobs
 
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
@@ -47,19 +47,17 @@ def test_boosted_runs_stop_after_their_own_rounds(spark):
     assert [len(c) for c in curves] == [1, 2] and curves[0][0] == curves[1][0]
 
 
-def test_failing_runs_are_set_apart_and_the_others_fitted_once():
-    fitted = []
-
-    def fit(runs):
-        if failing := sorted({2, 5} & set(runs)):
-            raise ValueError(f"cannot fit {failing[0]}")
-        fitted.extend(runs)
-        return "+".join(map(str, runs))
-
-    paths, errors = search.fit_apart_from_failures(fit, range(8))
-    assert errors == {2: "ValueError: cannot fit 2", 5: "ValueError: cannot fit 5"}
-    assert sorted(fitted) == [0, 1, 3, 4, 6, 7]
-    assert "+".join(paths) == "0+1+3+4+6+7"
+def test_failing_boosted_run_is_logged_and_equal_runs_are_trained_once(spark, monkeypatch):
+    asked = []
+    fit = boosting.fit_regularized_boosting
+    monkeypatch.setattr(boosting, "fit_regularized_boosting", lambda s, e, models, *a: asked.extend(models) or fit(s, e, models, *a))
+    good, bad = {"num_leaves": 2, "max_bin": 8}, {"num_leaves": "many"}
+    runs = [{"name": "t", "experiment_id": i, "params": params, "rounds": n} for i, (params, n) in enumerate(((good, 1), (bad, 1), (good, 2)))]
+    found = search.boosted_run_records(spark, dataset_jobs.examples(spark, SMALL), runs, 3, splits=(-1, 0),
+                                       curve_metrics=("binary_logloss",)).orderBy("experiment_id").collect()
+    assert [r["success"] for r in found] == [True, False, True] and "num_leaves" in found[1]["error"]
+    assert [r["split0_dev_binary_logloss"] and len(r["split0_dev_binary_logloss"]) for r in found] == [1, None, 2]
+    assert len(asked) == 2 * 2
 
 
 def test_metrics_of_runs_stay_off_the_driver(spark, monkeypatch):
