@@ -13,23 +13,26 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import METRICS
+from foldwise.functions.columns import METRICS, seed_column
 from foldwise.operators import metrics as M
 from foldwise.operators import boosting, models
 from foldwise.operators.dataset import SPLITS, role
 from foldwise.operators.features import assemble_features
+from foldwise.operators.logistic import LogisticFit, churn_probability, fit_logistic
 from foldwise.session import work_path
+from foldwise.sources.logs import append_log, read_log
 
 FOLD_GROUP = ("split", "subset", "iteration")
 
 
-def fit_data(examples: DataFrame, key: str = "customerID") -> DataFrame:
+def fit_data(examples: DataFrame, key: str = "customerID", splits: Sequence[int] = SPLITS) -> DataFrame:
     """Per example and fit: features learned on that fit's training rows, role and label."""
-    return assemble_features(examples, key, carry=[role(F.col("split")).alias("subset"), "label"])
+    return assemble_features(examples, key, splits=splits, carry=[role(F.col("split")).alias("subset"), "label"])
 
 
 def split_metrics(scored: DataFrame, curve_metrics: Sequence[str], key: str = "customerID",
@@ -65,23 +68,51 @@ def fit_splits(fit: Callable[[int], DataFrame], splits: Sequence[int], paralleli
         return list(pool.map(fit, splits))
 
 
-def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float = 2.0,
-                            fit_intercept: bool = True, splits: Sequence[int] = SPLITS,
-                            parallelism: int = len(SPLITS), tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+def cross_validate_logistic(data: DataFrame, C: float = 1.0, class_weight: float = 2.0, fit_intercept: bool = True,
+                            splits: Sequence[int] = SPLITS) -> DataFrame:
     """Six fits (five folds and the whole part), each scoring its own subsets.
 
     Returns (split, subset, iteration = 1, metric, value) for log loss, AUC and
     the error rate; the whole fit's rows come from the whole model.
     """
-    def fit(s):
-        rows = data.where(F.col("split") == s)
-        model = models.fit_logistic(rows.where(F.col("subset") == "train"), C, class_weight, fit_intercept, tol, max_iter)
-        return models.positive_probability(model, rows).withColumn("iteration", F.lit(1))
-    scored = fit_splits(fit, splits, parallelism)
-    union = scored[0]
-    for d in scored[1:]:
-        union = union.unionByName(d)
-    return split_metrics(union, ("binary_logloss", "auc", "binary_error"))
+    params = {"clf__c": C, "clf__class_weight": class_weight, "clf__fit_intercept": fit_intercept}
+    values, errors = logistic_curves(data, [{"params": params}], splits)
+    if errors:
+        raise ValueError(errors[0])
+    return values.drop("run")
+
+
+LOGISTIC_METRICS = ("binary_logloss", "auc", "binary_error")
+
+
+def logistic_curves(data: DataFrame, runs: Sequence[Mapping], splits: Sequence[int] = SPLITS) -> tuple[DataFrame, dict[int, str]]:
+    """Metrics of every run's fits, all fitted in the same passes over ``data``, and the errors of failing runs.
+
+    Runs that differ in their random state or in limits of the solver only have the same optimum and share their fits.
+    """
+    used = ("clf__c", "clf__class_weight", "clf__fit_intercept")
+    settings = [{k: run["params"][k] for k in used if run["params"].get(k) is not None} for run in runs]
+    distinct: dict[tuple, int] = {}
+    fit_of = [distinct.setdefault(run_name(own), len(distinct)) for own in settings]
+    fits = [LogisticFit(C=float(own.get("clf__c", 1.0)), class_weight=float(own.get("clf__class_weight", 1.0)),
+                        fit_intercept=bool(own.get("clf__fit_intercept", True)), split=split)
+            for own in (settings[fit_of.index(i)] for i in range(len(distinct))) for split in splits]
+    fit_logistic(data.where(F.col("subset") == "train"), fits)
+    errors = {i // len(splits): fit.error for i, fit in enumerate(fits) if fit.error}
+    scored = churn_probability(data, fits, ["customerID", "split", "subset", "label"])
+    scored = scored.withColumn("fit", F.floor(F.col("fit") / len(splits)).cast("int")).withColumn("iteration", F.lit(1))
+    values = split_metrics(scored, LOGISTIC_METRICS, group=("fit", "split", "subset", "iteration"))
+    return of_runs(values, fit_of, [1] * len(runs)), {i: errors[fit] for i, fit in enumerate(fit_of) if fit in errors}
+
+
+def of_runs(values: DataFrame, fit_of: Sequence[int], rounds: Sequence[int]) -> DataFrame:
+    """Give every run the metrics of its fit up to its own rounds, stored: packing reads the curve names and then the values."""
+    spark = values.sparkSession
+    members = spark.createDataFrame([(i, fit, n) for i, (fit, n) in enumerate(zip(fit_of, rounds))], "run int, fit int, rounds int")
+    path = work_path(spark, "run-metrics")
+    (values.join(F.broadcast(members), "fit").where("iteration <= rounds")  # one row per run
+     .select("run", "split", "subset", "iteration", "metric", "value").write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def cross_validate_boosting(data: DataFrame, params: Mapping, rounds: int = 5, splits: Sequence[int] = SPLITS,
@@ -123,27 +154,46 @@ def _param_value(v):
     return v
 
 
-def run_records(spark: SparkSession, runs: Sequence[Mapping], evaluate: Callable[[Mapping], DataFrame],
-                parallelism: int = 4) -> DataFrame:
-    """Evaluate runs and build their log records.
+def run_key(run: Mapping) -> tuple:
+    """What tells a run from all others of a log."""
+    seed = run["params"].get("seed", run["params"].get("clf__random_state"))
+    return run["name"], run["experiment_id"], seed
+
+
+def logged_runs(spark: SparkSession, log_path: str) -> set[tuple]:
+    """``run_key`` of every run in a log that ``append_log`` writes; none if there is no log yet."""
+    try:
+        log = read_log(spark, log_path, fmt="json")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {tuple(r) for r in log.select("name", "experiment_id", seed_column(log)).collect()}
 
-    ``runs`` hold ``name``, ``experiment_id`` and ``params``.  A run that
-    raises gets ``success = false`` and its ``error``, and the others go on.
+
+def logged_search(spark: SparkSession, log_path: str, runs: Sequence[Mapping],
+                  curves: Callable[[Sequence[Mapping]], tuple[DataFrame, Mapping[int, str]]], parallelism: int = 4) -> None:
+    """Fit the runs that the log lacks and append each one's record as soon as it is finished.
+
+    A search that was stopped goes on where it was when it is started again with the same runs: whatever is in
+    the log is not fitted again.  A run that fails is logged with its error, and the others go on.
+    The runs of a trial follow one another, so ``curves`` can keep what they share.
     """
-    def one(i_run):
-        i, run = i_run
+    done = logged_runs(spark, log_path)
+
+    def finish(run: Mapping) -> None:
         try:
-            path = work_path(spark, "run-metrics")
-            evaluate(run["params"]).withColumn("run", F.lit(i)).write.parquet(path)
-            return i, path, None
+            values, errors = curves([run])
         except Exception as e:
-            return i, None, f"{type(e).__name__}: {e}"
+            values, errors = spark.createDataFrame([], METRIC_SCHEMA), {0: f"{type(e).__name__}: {e}"}
+        append_log(records_frame(spark, [run], values, errors), log_path)
 
+    trials: dict[tuple, list[Mapping]] = {}
+    for run in runs:
+        if run_key(run) not in done:
+            trials.setdefault(run_key(run)[:2], []).append(run)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, enumerate(runs)))
-    paths = [path for _, path, _ in results if path]
-    long = spark.read.parquet(*paths) if paths else spark.createDataFrame([], METRIC_SCHEMA)
-    return records_frame(spark, runs, long, {i: err for i, _, err in results if err is not None})
+        list(pool.map(lambda own: [finish(run) for run in own], trials.values()))
 
 
 METRIC_SCHEMA = "split int, subset string, iteration int, metric string, value double, run int"
@@ -158,6 +208,8 @@ def records_frame(spark: SparkSession, runs: Sequence[Mapping], long: DataFrame,
     per run, is built on the driver.  A run fails when it raised (``errors``)
     or left no metric values.
     """
+    # A run of which only some fits failed has failed.
+    long = long.where(~F.col("run").isin(list(errors)))
     packed = pack_metrics(long).withColumn("_scored", F.lit(True))
     param_names = sorted({k for run in runs for k in run["params"]})
     fields = [T.StructField("run", T.IntegerType()), T.StructField("name", T.StringType()),
@@ -222,17 +274,12 @@ def boosted_curves(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapp
     split_of = F.get(F.lit(list(splits)), F.col("model") % len(splits))
     scored = scores.withColumn("split", split_of).withColumn("fit", F.floor(F.col("model") / len(splits)).cast("int"))
     values = split_metrics(scored, curve_metrics, group=("fit", "split", "subset", "iteration"))
-    members = spark.createDataFrame([(i, fit, n) for i, (fit, n) in enumerate(zip(fit_of, own))], "run int, fit int, rounds int")
-    path = work_path(spark, "run-metrics")  # stored once: packing reads the curve names and then the values
-    (values.join(F.broadcast(members), "fit").where("iteration <= rounds")  # one row per run
-     .select("run", "split", "subset", "iteration", "metric", "value").write.parquet(path))
     errors = {model // len(splits): error for model, error in failed.items()}
-    return spark.read.parquet(path), {i: errors[fit] for i, fit in enumerate(fit_of) if fit in errors}
+    return of_runs(values, fit_of, own), {i: errors[fit] for i, fit in enumerate(fit_of) if fit in errors}
 
 
 def boosted_run_records(spark: SparkSession, examples: DataFrame, runs: Sequence[Mapping], rounds: int,
                         splits: Sequence[int] = SPLITS, curve_metrics: Sequence[str] = METRICS) -> DataFrame:
     """Log records of runs cross-validated with the second-order booster; a failing run is logged with its error."""
     values, errors = boosted_curves(spark, examples, runs, rounds, splits, curve_metrics)
-    failed = spark.createDataFrame([(i,) for i in errors], "run int")
-    return records_frame(spark, runs, values.join(F.broadcast(failed), "run", "left_anti"), errors)
+    return records_frame(spark, runs, values, errors)

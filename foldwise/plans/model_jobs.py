@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import METRICS, SUBSETS
-from foldwise.operators import boosting, models, records, search, trials
+from foldwise.functions.columns import METRICS, N_FOLDS, SUBSETS
+from foldwise.operators import boosting, logistic, models, records, search, trials
 from foldwise.operators.dataset import SPLITS
+from foldwise.operators.logistic import LogisticFit
 from foldwise.plans import dataset_jobs
 from foldwise.session import work_path
 from foldwise.sources.logs import append_log, read_log
@@ -21,17 +23,25 @@ LOGISTIC_DEFAULTS = {"C": 1.0, "class_weight": 2.0, "fit_intercept": True}
 GBT_DEFAULTS = {"learning_rate": 0.3, "max_depth": 3, "max_bin": 32, "min_data_in_leaf": 20, "seed": 7}
 
 
-def fit_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def fit_table(spark: SparkSession, base_dir: str, splits: Sequence[int] = SPLITS) -> DataFrame:
     """Features, role and label per example and fit, stored once for every fit of a job."""
-    data = search.fit_data(dataset_jobs.examples(spark, base_dir))
+    data = search.fit_data(dataset_jobs.examples(spark, base_dir), splits=splits)
     return spark.read.parquet(write_table(data, work_path(spark, "fit-data")))
 
 
 def fit_logistic(spark: SparkSession, base_dir: str, C: float = 1.0, class_weight: float = 2.0,
                  fit_intercept: bool = True) -> DataFrame:
-    data = fit_table(spark, base_dir)
-    train = data.where((F.col("split") == -1) & (F.col("subset") == "train"))
-    return models.coefficients(spark, models.fit_logistic(train, C, class_weight, fit_intercept))
+    """Coefficients of the logistic model of the whole training part; position -1 is the intercept."""
+    fit = LogisticFit(C, class_weight, fit_intercept)
+    fitted(fit_table(spark, base_dir, (-1,)), fit)
+    return logistic.coefficients(spark, fit)
+
+
+def fitted(data: DataFrame, fit: LogisticFit) -> LogisticFit:
+    logistic.fit_logistic(data.where(F.col("subset") == "train"), [fit])
+    if fit.error:
+        raise ValueError(fit.error)
+    return fit
 
 
 def cross_validate_logistic(spark: SparkSession, base_dir: str, C: float = 1.0, class_weight: float = 2.0,
@@ -42,9 +52,9 @@ def cross_validate_logistic(spark: SparkSession, base_dir: str, C: float = 1.0,
 
 def predict_proba(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every example scored by the logistic model fitted on the whole training part."""
-    whole = fit_table(spark, base_dir).where(F.col("split") == -1)
-    model = models.fit_logistic(whole.where(F.col("subset") == "train"), **LOGISTIC_DEFAULTS)
-    return models.positive_probability(model, whole).select("customerID", "subset", "label", "score")
+    whole = fit_table(spark, base_dir, (-1,))
+    fit = fitted(whole, LogisticFit(**LOGISTIC_DEFAULTS))
+    return logistic.churn_probability(whole, [fit], ["customerID", "subset", "label"]).drop("fit")
 
 
 def fit_gbt(spark: SparkSession, base_dir: str, rounds: int = 5) -> DataFrame:
@@ -68,27 +78,14 @@ def cross_validate_boosting(spark: SparkSession, base_dir: str, rounds: int = 5)
     return long.select("split", "subset", "metric", "iteration", "value")
 
 
-def _logistic_evaluator(data: DataFrame):
-    def evaluate(params):
-        return search.cross_validate_logistic(data, float(params["clf__c"]), float(params["clf__class_weight"]),
-                                              bool(params.get("clf__fit_intercept", True)),
-                                              tol=float(params.get("clf__tol", 1e-12)),
-                                              max_iter=int(params.get("clf__max_iter", 1000)))
-    return evaluate
-
-
 def _write_log(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     append_log(records, path)
     return read_log(spark, path, fmt="json")
 
 
-def search_logistic(spark: SparkSession, base_dir: str, n: int = 10, first_id: int = 0,
-                    seed: int = dataset_jobs.TRIAL_SEED, name: str = "linear-search") -> DataFrame:
-    """Random logistic trials, three seeds each, logged one record per run.
-
-    L-BFGS does not use the random state, so runs of one trial share a fit.
-    """
+def linear_runs(spark: SparkSession, base_dir: str, n: int, first_id: int, seed: int, name: str) -> list[dict]:
+    """Three runs, with seeds in a row, for each of ``n`` random logistic trials."""
     params = dataset_jobs.space(spark, base_dir, "linear")
     drawn = trials.trials_wide(trials.sample_trials(spark, params, n, first_id, seed), params).collect()
     runs = []
@@ -98,19 +95,49 @@ def search_logistic(spark: SparkSession, base_dir: str, n: int = 10, first_id: i
         for j in range(3):
             runs.append({"name": name, "experiment_id": row["experiment_id"],
                          "params": {**p, "clf__random_state": root + j}})
-    return _write_log(spark, _shared_runs(spark, runs, _logistic_evaluator(fit_table(spark, base_dir))), "search-logistic")
+    return runs
 
 
-def _shared_runs(spark, runs, evaluate, ignore=("clf__random_state",)):
-    """Evaluate runs that differ only in ignored settings once."""
-    cache = {}
+def search_logistic(spark: SparkSession, base_dir: str, n: int = 10, first_id: int = 0,
+                    seed: int = dataset_jobs.TRIAL_SEED, name: str = "linear-search") -> DataFrame:
+    """Random logistic trials, three seeds each, all fitted in the same passes and logged one record per run."""
+    runs = linear_runs(spark, base_dir, n, first_id, seed, name)
+    found = search.records_frame(spark, runs, *search.logistic_curves(fit_table(spark, base_dir), runs))
+    return _write_log(spark, found, "search-logistic")
 
-    def cached(params):
-        key = tuple(sorted((k, str(v)) for k, v in params.items() if k not in ignore))
-        if key not in cache:
-            cache[key] = evaluate(params)
-        return cache[key]
-    return search.run_records(spark, runs, cached, parallelism=2)
+
+def resumable_search(spark: SparkSession, base_dir: str, n: int = 10, seed: int = dataset_jobs.TRIAL_SEED,
+                     before_stop: int = 13) -> DataFrame:
+    """A random search that is stopped after some runs and started again, and what its log then holds.
+
+    ``attempt`` tells which start logged a run.
+    """
+    runs = linear_runs(spark, base_dir, n, 0, seed, "linear-search")
+    data, log_path = fit_table(spark, base_dir), work_path(spark, "search-log")
+
+    def start(some: list[dict]) -> None:
+        known: dict[int, tuple] = {}  # the seed does not move the optimum, so a trial is fitted once
+
+        def curves(run: Sequence[Mapping]) -> tuple:
+            trial = run[0]["experiment_id"]
+            if trial not in known:
+                known[trial] = search.logistic_curves(data, run)
+            return known[trial]
+
+        search.logged_search(spark, log_path, some, curves)
+
+    start(runs[:before_stop])
+    first = spark.createDataFrame(search.logged_runs(spark, log_path), "name string, experiment_id long, seed long")
+    start(runs)
+    log = read_log(spark, log_path, fmt="json")
+    folds = [F.get(f"split{f}_dev_auc", F.lit(0)) for f in range(N_FOLDS)]
+    found = log.select("name", "experiment_id", F.col("param_clf__random_state").alias("seed"), F.col("param_clf__c").alias("c"),
+                       F.col("param_clf__class_weight").alias("class_weight"), F.col("param_clf__fit_intercept").alias("fit_intercept"),
+                       "success", (sum(folds) / len(folds)).alias("dev_auc"),
+                       F.get("whole_validation_auc", F.lit(0)).alias("validation_auc"))
+    return (found.join(F.broadcast(first.withColumn("attempt", F.lit(1))), ["name", "experiment_id", "seed"], "left")  # one row per run
+            .select("experiment_id", "seed", "c", "class_weight", "fit_intercept", F.coalesce("attempt", F.lit(2)).alias("attempt"),
+                    "success", "dev_auc", "validation_auc"))
 
 
 def _logged_parameters(log: DataFrame, where) -> list[dict]:
@@ -135,7 +162,8 @@ def replay_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-evaluate every logistic record with its own settings, keeping name and id."""
     log = read_log(spark, f"{base_dir.rstrip('/')}/run_log.parquet")
     runs = _logged_parameters(log, F.col("param_clf__c").isNotNull())
-    return _write_log(spark, _shared_runs(spark, runs, _logistic_evaluator(fit_table(spark, base_dir))), "replay-logistic")
+    found = search.records_frame(spark, runs, *search.logistic_curves(fit_table(spark, base_dir), runs))
+    return _write_log(spark, found, "replay-logistic")
 
 
 SEARCH_ROUNDS = 500  # of every boosted run that a search draws
@@ -153,15 +181,19 @@ def _boosted_runs(drawn_rows, name: str, n_seeds: int = 3) -> list[dict]:
 
 def search_boosting(spark: SparkSession, base_dir: str, space_name: str = "focused", n: int = 10, first_id: int = 0,
                     seed: int = dataset_jobs.TRIAL_SEED, rounds: int = SEARCH_ROUNDS,
-                    name: str = "focused-search") -> DataFrame:
-    """Random boosted trials (switches applied), three seeds each, one logged record per run."""
+                    name: str = "focused-search", log_path: str | None = None) -> DataFrame:
+    """Random boosted trials (switches applied), three seeds each, each run logged when it is finished.
+
+    With the ``log_path`` of a search that was stopped, only the runs it lacks are fitted.
+    """
     params = dataset_jobs.space(spark, base_dir, space_name)
     kept = [p for p in params if p["parameter"] not in ("bagging_enable", "feature_fraction_enable")]
     resolved = trials.resolve_conditionals(trials.sample_trials(spark, params, n, first_id, seed))
     drawn = trials.trials_wide(resolved, kept).collect()
     runs = _boosted_runs(drawn, name)
-    examples = dataset_jobs.examples(spark, base_dir)
-    return _write_log(spark, search.boosted_run_records(spark, examples, runs, rounds), "search-boosting")
+    examples, log_path = dataset_jobs.examples(spark, base_dir), log_path or work_path(spark, "search-boosting")
+    search.logged_search(spark, log_path, runs, lambda run: search.boosted_curves(spark, examples, run, rounds))
+    return read_log(spark, log_path, fmt="json")
 
 
 def logged_boosted_runs(spark: SparkSession, base_dir: str) -> list[dict]:

@@ -1,4 +1,4 @@
-"""The logistic fit reaches the optimum of its stated objective."""
+"""Logistic fits reach the optimum of their stated objective."""
 
 import os
 
@@ -6,26 +6,35 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import DATA_ROOT
-from foldwise.operators import dataset, models, search
+from foldwise.operators import dataset, logistic, search
 from foldwise.sources.tables import read_table
 
 
-def test_logistic_gradient_vanishes(spark):
-    raw = read_table(spark, os.path.join(DATA_ROOT, "sf0.001"), "subscribers")
-    data = search.fit_data(dataset.prepare_examples(raw)).checkpoint().where("split = -1 AND subset = 'train'")
-    C, cw = 0.7, 2.0
-    model = models.fit_logistic(data, C=C, class_weight=cw)
-    beta = model.coefficients.toArray()
-    rows = data.select("features", "label").collect()
-    x = np.array([r["features"] for r in rows])
-    y = np.array([r["label"] for r in rows], dtype=float)
-    w = np.where(y == 1, cw, 1.0)
-    p = 1 / (1 + np.exp(-(x @ beta + model.intercept)))
-    grad = beta + C * (x.T @ (w * (p - y)))
-    grad_b = C * np.sum(w * (p - y))
-    scale = max(1.0, np.abs(C * (x.T @ (w * y))).max())
-    assert np.abs(grad).max() / scale < 1e-3
-    assert abs(grad_b) / scale < 1e-3
+def plain_optimum(x, y, C, class_weight, intercept):
+    """Newton steps over all rows at once, until nothing moves."""
+    x = np.hstack([x, np.ones((len(x), 1))]) if intercept else x
+    penalty = np.ones(x.shape[1])
+    penalty[-1] = 0.0 if intercept else 1.0
+    w, beta = C * np.where(y == 1, class_weight, 1.0), np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta = beta - np.linalg.solve((x * (w * p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (w * (p - y)) + penalty * beta)
+    return beta if intercept else np.append(beta, 0.0)
+
+
+def test_every_coefficient_is_at_the_optimum(spark):
+    raw = read_table(spark, os.path.join(DATA_ROOT, "sf0.01"), "subscribers")
+    data = search.fit_data(dataset.prepare_examples(raw)).checkpoint().where("subset = 'train'")
+    fits = [logistic.LogisticFit(C, weight, intercept, split)
+            for C, weight, intercept, split in ((1.0, 2.0, True, -1), (0.01, 0.1, False, 3), (50.0, 9.0, True, 0), (1.0, 2.0, True, 4))]
+    fits.append(logistic.LogisticFit(C=-1.0))
+    logistic.fit_logistic(data, fits)
+    assert fits.pop().error
+    rows = data.select("split", "features", "label").toPandas()
+    for fit in fits:
+        own = rows[rows["split"] == fit.split]
+        best = plain_optimum(np.stack(own["features"]), own["label"].to_numpy(), fit.C, fit.class_weight, fit.fit_intercept)
+        np.testing.assert_allclose(fit.beta, best, rtol=1e-5, atol=1e-7)
 
 
 def test_cross_validation_layout(spark):

@@ -1,13 +1,14 @@
 """Searches log one record per run with every curve, and a failing run does not stop the others."""
 
+import math
 import os
-
-from pyspark.sql import functions as F
+from collections import Counter
 
 from conftest import DATA_ROOT
 from foldwise.functions.columns import curve_columns
 from foldwise.operators import boosting, search
-from foldwise.plans import dataset_jobs, log_jobs, model_jobs
+from foldwise.plans import dataset_jobs, log_jobs, model_jobs, scoring_jobs
+from foldwise.sources.logs import read_log
 
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
 
@@ -60,29 +61,47 @@ def test_failing_boosted_run_is_logged_and_equal_runs_are_trained_once(spark, mo
     assert len(asked) == 2 * 2
 
 
-def test_metrics_of_runs_stay_off_the_driver(spark, monkeypatch):
-    values = spark.createDataFrame([(-1, "train", 1, "auc", 0.5)], "split int, subset string, iteration int, metric string, value double")
-    collected = []
-    collect = type(values).collect
-    monkeypatch.setattr(type(values), "collect", lambda df: collected.append(df.columns) or collect(df))
-    runs = [{"name": "t", "experiment_id": i, "params": {"c": 1.0}} for i in range(2)]
-    records = search.run_records(spark, runs, lambda params: values)
-    assert not [columns for columns in collected if "value" in columns]
-    assert [r["whole_train_auc"] for r in records.collect()] == [[0.5], [0.5]]
+def test_stopped_search_fits_only_what_its_log_lacks(spark, scratch):
+    values = spark.createDataFrame([(0, -1, "train", 1, "auc", 0.5)],
+                                   "run int, split int, subset string, iteration int, metric string, value double")
+    fitted, collected = [], []
+
+    def curves(runs):
+        run = runs[0]
+        fitted.append((run["experiment_id"], run["params"]["seed"]))
+        if run["experiment_id"] == 1:
+            raise ValueError("this trial cannot be fitted")
+        return values, {}
+
+    runs = [{"name": "t", "experiment_id": i, "params": {"seed": 10 * i + j, "c": 1.0}} for i in range(3) for j in range(3)]
+    log_path = os.path.join(scratch, "log")
+    search.logged_search(spark, log_path, runs[:5], curves)
+    assert len(search.logged_runs(spark, log_path)) == 5
+    search.logged_search(spark, log_path, runs, curves)
+    assert sorted(fitted) == sorted((r["experiment_id"], r["params"]["seed"]) for r in runs)
+    log = read_log(spark, log_path, fmt="json").collect()
+    assert len(log) == 9 and {r["experiment_id"] for r in log if not r["success"]} == {1}
+    assert all(r["error"] == "ValueError: this trial cannot be fitted" for r in log if not r["success"])
 
 
 def test_logistic_search_records_failures_without_losing_runs(spark):
+    runs = [{"name": "t", "experiment_id": i, "params": {"clf__c": c, "clf__random_state": i}} for i, c in enumerate((1.0, -1.0, 1.0))]
     data = model_jobs.fit_table(spark, SMALL)
-    runs = [{"name": "t", "experiment_id": 1, "params": {"clf__c": 1.0}},
-            {"name": "t", "experiment_id": 2, "params": {"clf__c": -1.0}}]
-
-    def evaluate(params):
-        if params["clf__c"] <= 0:
-            raise ValueError("C must be positive")
-        return search.cross_validate_logistic(data, params["clf__c"])
-
-    records = search.run_records(spark, runs, evaluate, parallelism=2).orderBy("experiment_id").collect()
-    assert [r["success"] for r in records] == [True, False]
-    assert records[1]["error"].startswith("ValueError")
-    assert len(records[0]["whole_validation_auc"]) == 1
-    assert records[1]["whole_validation_auc"] is None
+    found = search.records_frame(spark, runs, *search.logistic_curves(data, runs)).orderBy("experiment_id").collect()
+    assert [r["success"] for r in found] == [True, False, True]
+    assert "positive" in found[1]["error"] and found[1]["whole_validation_auc"] is None
+    assert len(found[0]["whole_validation_auc"]) == 1 and found[0]["split2_dev_auc"] == found[2]["split2_dev_auc"]
+
+
+def test_scores_and_contributions_of_the_best_logistic_trial_agree(spark):
+    folder = os.path.join(DATA_ROOT, "odd")
+    scores = {r["customerID"]: r for r in scoring_jobs.score_with_best_logistic(spark, folder).collect()}
+    parts = scoring_jobs.explain_churn_risk(spark, folder).collect()
+    assert len(parts) == 19 * len(scores)
+    sums, means = Counter(), Counter()
+    for r in parts:
+        sums[r["customerID"]] += r["contribution"]
+        means[r["feature"]] += r["contribution"]
+    # The parts and one number common to all subscribers make up the log-odds.
+    common = [math.log(r["score"] / (1 - r["score"])) - sums[c] for c, r in scores.items()]
+    assert max(common) - min(common) < 1e-6 and all(abs(m) < 1e-6 for m in means.values())
