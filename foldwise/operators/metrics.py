@@ -20,7 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.prefix import weight_below
+from foldwise.operators.prefix import sums_below, weight_below
+from foldwise.session import work_path
+from foldwise.sources.results import write_table
 
 GROUP = ("model_id", "split", "iteration", "subset")
 ROW_KEY = ("customerID",) + GROUP
@@ -159,6 +161,51 @@ def average_precision_at_k(clean: DataFrame, group: Sequence[str] = GROUP, ks: S
     return joined.select(*group, F.inline(F.array(*entries)))
 
 
+def with_placement(rows: DataFrame, group: Sequence[str], score: str, out: str) -> DataFrame:
+    """Add ``out``: the share of the other class that a row's score is on the right side of, ties counting half."""
+    positive = F.when(F.col("label") == 1, F.lit(1)).otherwise(F.lit(0))
+    counts = rows.groupBy(*group, score).agg(F.sum(positive).alias("_p"), F.sum(1 - positive).alias("_q"))
+    below = sums_below(counts, group, score, {"_p": "_p_below", "_q": "_q_below"})
+    totals = below.groupBy(*group).agg(F.sum("_p").alias("_ps"), F.sum("_q").alias("_qs"))
+    beaten = F.when(F.col("label") == 1, F.try_divide(F.col("_q_below") + F.col("_q") / 2, F.col("_qs"))).otherwise(
+        F.try_divide(F.col("_ps") - F.col("_p_below") - F.col("_p") / 2, F.col("_ps")))
+    return (rows.join(below, [*group, score]).join(totals, list(group)).withColumn(out, beaten)
+            .drop("_p", "_q", "_q_below", "_p_below", "_ps", "_qs"))
+
+
+def compare_models(clean: DataFrame, reference: int = 1) -> DataFrame:
+    """AUC of every model, split and round beside the reference scorer's on the customers both scored.
+
+    ``standard_error`` is that of the difference, from the customers' paired placements; null with fewer
+    than two of a class.  The reference scores are those of the whole fit's last round.
+    """
+    group = ["model_id", "split", "iteration"]
+    own = clean.where((F.col("model_id") == reference) & (F.col("split") == -1))
+    last = own.agg(F.max("iteration")).first()[0]
+    base = own.where(F.col("iteration").eqNullSafe(F.lit(last))).select("customerID", F.col("score").alias("reference_score"))
+    is_reference = (F.col("model_id") == reference) & (F.col("split") == -1) & F.col("iteration").eqNullSafe(F.lit(last))
+    rows = clean.where(~is_reference).select(*group, "customerID", "label", "score").join(base, "customerID")
+    rows = clean.sparkSession.read.parquet(write_table(rows, work_path(clean.sparkSession, "shared-customers")))
+    rows = with_placement(with_placement(rows, group, "score", "own"), group, "reference_score", "base")
+    positive, d = F.col("label") == 1, F.col("own") - F.col("base")
+    found = rows.groupBy(*group).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"),
+        F.avg(F.when(positive, F.col("own"))).alias("auc"), F.avg(F.when(positive, F.col("base"))).alias("reference_auc"),
+        F.var_samp(F.when(positive, d)).alias("_vp"), F.var_samp(F.when(~positive, d)).alias("_vq"))
+    error = F.sqrt(F.try_divide("_vp", "positives") + F.try_divide("_vq", "negatives"))
+    return found.withColumn("standard_error", F.when((F.col("positives") > 1) & (F.col("negatives") > 1), error)).drop("_vp", "_vq")
+
+
+def segment_report(clean: DataFrame, customers: DataFrame, features: Sequence[str], group: Sequence[str] = GROUP) -> DataFrame:
+    """Row count, positives, mean score and log loss per group and value of each customer feature; null is a value."""
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("value")) for c in features])
+    known = customers.dropDuplicates(["customerID"]).select("customerID", values.alias("_values"))
+    rows = clean.select(*group, "customerID", "label", "score", _log_loss_term().alias("_loss")).join(known, "customerID")
+    return (rows.select(*group, "label", "score", "_loss", F.inline("_values")).groupBy(*group, "feature", "value")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"),
+                 F.avg("score").alias("mean_score"), F.avg("_loss").alias("log_loss")))
+
+
 def evaluate_predictions(clean: DataFrame, group: Sequence[str] = GROUP, ks: Sequence[int] = EVAL_AT) -> DataFrame:
     """All six metrics in one long table, one row per group and metric."""
     point = pointwise_metrics(clean, group)

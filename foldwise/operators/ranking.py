@@ -196,6 +196,32 @@ def density_grid(points: DataFrame, x: str, y: str, width: int = 40, height: int
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def window_cell(v: Column, low: float, high: float, size: int) -> Column:
+    """Cell of ``v`` among ``size`` equal ones from ``low`` to ``high``; null outside, both edges belong to it."""
+    cell = F.lit(0) if high == low else F.least(F.floor((v - low) / (high - low) * size), F.lit(size - 1)).cast("int")
+    return F.when((v >= low) & (v <= high), cell)
+
+
+def density_windows(table: DataFrame, log: DataFrame, windows: Sequence[dict], y: str = "dev_auc", low: float = 0.5,
+                    high: float = 1.0, width: int = 40, height: int = 30) -> DataFrame:
+    """Points of a fold table per cell of one window for each parameter.
+
+    ``windows`` hold ``parameter``, ``low``, ``high`` and ``kind``; on a ``loguniform`` axis the bounds are exponents of ten.
+    A record has one value of a parameter, so its rounds are counted by height first and the
+    parameters come to a few counts per record, not to every point.
+    """
+    points = table.select(POSITION_COLUMN, window_cell(F.col(y), low, high, height).alias("y_bin")).where("y_bin IS NOT NULL")
+    counts = points.groupBy(POSITION_COLUMN, "y_bin").agg(F.count(F.lit(1)).alias("n"))
+    cells = []
+    for w in windows:
+        if f"param_{w['parameter']}" in log.columns:
+            v = F.col(f"param_{w['parameter']}").cast("double")
+            v = F.when(~F.isnan(v) & (v > 0), F.log10(v)) if w["kind"] == "loguniform" else F.when(~F.isnan(v), v)
+            cells.append(F.struct(F.lit(w["parameter"]).alias("parameter"), window_cell(v, w["low"], w["high"], width).alias("x_bin")))
+    placed = log.select(POSITION_COLUMN, F.inline(F.array(*cells))).where("x_bin IS NOT NULL")
+    return placed.join(counts, POSITION_COLUMN).groupBy("parameter", "x_bin", "y_bin").agg(F.sum("n").alias("n"))
+
+
 def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str, range_rows: int = 100_000,
                  pieces: int = 1024, probe: bool = False) -> DataFrame:
     """Average (mid) rank of ``value`` within each group, ties sharing their mean rank.

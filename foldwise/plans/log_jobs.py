@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import POSITION_COLUMN, space_of, trial_id
+from foldwise.functions.columns import (
+    POSITION_COLUMN, SEED_COLUMNS, curve_columns, nan_to_null, param_columns, space_of, trial_id,
+)
 from foldwise.operators import columns as cols_ops
 from foldwise.operators import curves, ranking, records, summary
 from foldwise.session import work_path
@@ -196,6 +198,36 @@ def density_grid(spark: SparkSession, base_dir: str, width: int = 40, height: in
     return ranking.density_grid(table, "param_learning_rate", "dev_auc", width, height, x_log=True)
 
 
+def density_window(spark: SparkSession, base_dir: str, space: str = "focused") -> DataFrame:
+    """Counts of fold points by dev AUC and each parameter, in windows as wide as the parameters' ranges in ``space``."""
+    declared = read_table(spark, base_dir, "search_space").where((F.col("space") == space) & (F.col("kind") != "choice")
+                                                                 & (F.col("parameter") != "seed")).dropna(subset=["low", "high"])
+    windows = [r.asDict() for r in declared.distinct().collect()]
+    table = fold_table(spark, base_dir).where(F.col("split") >= 0)
+    return ranking.density_windows(table, load_log(spark, base_dir), windows)
+
+
+def export_fold_table(spark: SparkSession, base_dir: str, exclude: str = "train|map") -> DataFrame:
+    """Store the fold table with each run's parameters and without the log columns that match ``exclude``.
+
+    Columns that are null or constant throughout are left out of the stored table and added again when it is read.
+    """
+    log = cols_ops.exclude_columns(load_log(spark, base_dir), exclude)
+    extra = [c for c in param_columns(log) if c not in SEED_COLUMNS]
+    metrics = [f"{c.subset}_{c.metric}" for c in curve_columns(log)]
+    table = curves.unfold_iterations(log, extra=extra)
+    keys = [POSITION_COLUMN, "name", "experiment_id", "seed", "split", "iteration"]
+    values = [c for c in curves.fold_table_columns() if c in metrics] + extra
+    table = table.select(*keys, *[nan_to_null(F.col(c)).alias(c) if table.schema[c].dataType == T.DoubleType() else c for c in values])
+    bounds = table.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{kind}_{c}") for c in values for kind, f in
+                                                          (("low", F.min), ("high", F.max), ("n", F.count))]).first()
+    same = {c: bounds[f"low_{c}"] for c in values
+            if bounds[f"n_{c}"] in (0, bounds["rows"]) and bounds[f"low_{c}"] == bounds[f"high_{c}"]}
+    path = write_table(table.drop(*same), work_path(spark, "fold-table"))
+    return spark.read.parquet(path).select(*keys, *[
+        F.lit(same[c]).cast(table.schema[c].dataType).alias(c) if c in same else c for c in values])
+
+
 def top_mean_dev_auc(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     return ranking.top_rows(stored_summary(spark, base_dir), "mean_dev_auc", n).select(
         "name", "experiment_id", "iteration", "mean_dev_auc", "cnt")

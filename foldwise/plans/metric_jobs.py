@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators import metrics as M
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import CATEGORICAL_COLUMNS, read_table
 
 G = list(M.GROUP)
 
@@ -44,3 +44,14 @@ def evaluate_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.score_quantiles(read_table(spark, base_dir, "predictions"))
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model's holdout AUC beside the reference scorer's, with the standard error of the difference."""
+    return M.compare_models(_clean(spark, base_dir).where("subset = 'validation'")).select(
+        "model_id", "split", "iteration", "positives", "negatives", "auc", "reference_auc", "standard_error")
+
+
+def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each model scores the customers of every segment."""
+    return M.segment_report(_clean(spark, base_dir), read_table(spark, base_dir, "subscribers"), CATEGORICAL_COLUMNS)
