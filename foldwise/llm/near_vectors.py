@@ -43,12 +43,12 @@ def principal_axes(vectors: DataFrame, vector: str, dims: int) -> np.ndarray:
     return np.linalg.eigh(sums.reshape(dims, dims))[1][:, ::-1]
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -> np.ndarray:
-    """Matrix of which unit vectors ``a`` and ``b`` have a cosine of at least ``least``.
+def within_reach(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float, one_part: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the unit vectors in ``a`` and ``b`` that may have a partner with a cosine of at least ``least``.
 
     Products build up from the leading axes.  What the other axes can still add is at most the
     product of both vectors' remaining lengths; rows and columns whose pairs all fall short of
-    ``least`` even then drop out before the full product.
+    ``least`` even then drop out.  If both sides are ``one_part``, a vector is no partner of its own.
     """
     rows, columns = np.arange(len(a)), np.arange(len(b))
     turned_a, turned_b = a @ axes, b @ axes
@@ -56,9 +56,19 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) ->
         x, y = turned_a[rows], turned_b[columns]
         rest = np.outer(np.linalg.norm(x[:, width:], axis=1), np.linalg.norm(y[:, width:], axis=1))
         reachable = x[:, :width] @ y[:, :width].T + rest >= least - 1e-9
+        if one_part:
+            reachable &= rows[:, None] != columns
         rows, columns = rows[reachable.any(axis=1)], columns[reachable.any(axis=0)]
+    return rows, columns
+
+
+def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float, one_part: bool = False) -> np.ndarray:
+    """Matrix of which unit vectors ``a`` and ``b`` have a cosine of at least ``least``, a vector with itself left out."""
+    rows, columns = within_reach(a, b, axes, least, one_part)
     close = np.zeros((len(a), len(b)), bool)
     close[np.ix_(rows, columns)] = a[rows] @ b[columns].T >= least
+    if one_part:
+        np.fill_diagonal(close, False)
     return close
 
 
@@ -85,11 +95,10 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         if not len(sides[0]) or not len(sides[1]):
             return pd.DataFrame({"a": [], "b": [], "n": []})
         a, b = (unit(np.stack(side["vector"])) for side in sides)
-        close = close_pairs(a, b, axes[a.shape[1]], least)
+        close = close_pairs(a, b, axes[a.shape[1]], least, one_part)
         ids = [side["first"].to_numpy() for side in sides]
         copies = [side["copies"].to_numpy() for side in sides]
         if one_part:
-            np.fill_diagonal(close, False)
             counts = [(ids[0], close @ copies[0])]
         else:
             counts = [(ids[0], close @ copies[1]), (ids[1], close.T @ copies[0])]

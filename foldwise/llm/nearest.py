@@ -49,23 +49,28 @@ def best_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted: f
     return cells
 
 
-def top_products(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, visited: np.ndarray, k: int):
-    """Per query its ``k`` largest inner products among the visited vectors, ties to smaller ids."""
-    order = np.argsort(ids, kind="stable")
-    vectors, ids, visited = vectors[order], ids[order], visited[:, order]
-    rough = np.where(visited, queries @ vectors.T, -np.inf)
+def visited_products(queries: np.ndarray, vectors: np.ndarray, places: np.ndarray, visited: np.ndarray) -> np.ndarray:
+    """Inner products of queries with the vectors of the places they visit, minus infinity elsewhere."""
+    products = np.full((len(queries), len(vectors)), -np.inf)
+    for place in np.unique(places):
+        near, held = np.flatnonzero(visited[:, place]), np.flatnonzero(places == place)
+        products[np.ix_(near, held)] = queries[near] @ vectors[held].T
+    return products
+
+
+def top_products(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rough: np.ndarray, k: int):
+    """Per query its ``k`` largest inner products among those in ``rough`` that are finite, ties to smaller ids."""
     for q, products in enumerate(rough):
         least = np.partition(products, -k)[-k] if len(products) > k else -np.inf
-        near = np.flatnonzero((products >= least - 1e-9 * max(1.0, abs(least))) & visited[q]) if least > -np.inf \
-            else np.flatnonzero(visited[q])
+        near = np.flatnonzero((products >= least - 1e-9 * max(1.0, abs(least))) if least > -np.inf else products > -np.inf)
         exact = (vectors[near] * queries[q]).sum(axis=1)  # equal vectors get equal products, so ties are true ties
         best = np.argsort(-exact, kind="stable")[:k]
         yield q, ids[near[best]], exact[best]
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
-                    vector: str = "embedding", centers: int = 32, visited_share: float = 0.6,
-                    sample: int = 20_000, block_rows: int = 4096) -> DataFrame:
+                    vector: str = "embedding", centers: int = 64, visited_share: float = 0.48,
+                    sample: int = 20_000, block_rows: int = 4096, query_rows: int = 16_384) -> DataFrame:
     """The ``k`` vectors with the largest inner products found for each query, without the query's own row.
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``, the inner product in double
@@ -113,27 +118,31 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id:
 
     per_left = F.lit(blocks.astype(int).tolist())
     index = indexed.withColumn("block", F.pmod(F.xxhash64("id"), F.greatest(F.get(per_left, F.col("l")), F.lit(1))).cast("int"))
-    routed = (prepared(queries).filter(F.size("vector") == dims)
-              .select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.explode(route("vector")).alias("to"))
-              .select("query_id", "query", "to.*"))
+    asked = prepared(queries).filter(F.size("vector") == dims)
+    shares = 1 + asked.count() // query_rows  # so that no task gets more queries than that, however many there are
+    index = index.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    routed = (asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.explode(route("vector")).alias("to"))
+              .select("query_id", "query", "to.*", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int").alias("share")))
 
     def rank(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if wanted.empty or held.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        found, places, ids = [], held["r"].to_numpy(), held["id"].to_numpy()
+        held, found = held.sort_values("id", kind="stable"), []
+        places, ids = held["r"].to_numpy(), held["id"].to_numpy()
         points = np.stack(held["vector"])
         for start in range(0, len(wanted), 512):
             part = wanted.iloc[start:start + 512]
             visited = np.zeros((len(part), len(right)), bool)
             for i, cells in enumerate(part["cells"]):
                 visited[i, cells] = True
-            own = part["query_id"].to_numpy()
-            reach = visited[:, places] & (own[:, None] != ids)
-            for q, near, score in top_products(np.stack(part["query"]), points, ids, reach, k):
+            own, asked = part["query_id"].to_numpy(), np.stack(part["query"])
+            products = visited_products(asked, points, places, visited)
+            products[own[:, None] == ids] = -np.inf
+            for q, near, score in top_products(asked, points, ids, products, k):
                 found.append(pd.DataFrame({"query_id": own[q], "id": near, "score": score}))
         return pd.concat(found)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (routed.groupBy("l", "block").cogroup(index.groupBy("l", "block")).applyInPandas(rank, result)
+    return (routed.groupBy("l", "block", "share").cogroup(index.groupBy("l", "block", "share")).applyInPandas(rank, result)
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))

@@ -60,3 +60,34 @@ def test_empty_tables(vectors):
     assert near_vectors.near_vectors(none).count() == 0
     assert nearest.nearest_vectors(none, none).count() == 0
     assert nearest.nearest_vectors(vectors, none).count() == 0
+
+
+def test_far_vectors_are_given_up_early():
+    # Made-up vectors that spread along few axes, three of them nearly equal.
+    rng = np.random.default_rng(3)
+    x = near_vectors.unit(rng.normal(size=(300, 64)) * 0.9 ** np.arange(64))
+    x[:3] = near_vectors.unit(x[0] + rng.normal(size=(3, 64)) / 100)
+    axes = np.linalg.eigh(x.T @ x)[1][:, ::-1]
+    rows, columns = near_vectors.within_reach(x, x, axes, 0.93, one_part=True)
+    assert {0, 1, 2} <= set(rows) and len(rows) * len(columns) < 300 * 300 / 2
+    close = near_vectors.close_pairs(x, x, axes, 0.93, one_part=True)
+    expected = (x @ x.T >= 0.93) & ~np.eye(300, dtype=bool)
+    assert (close == expected).all() and expected.any()
+
+
+def test_queries_meet_less_than_half_of_the_vectors():
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(3000, 16))
+    left, right = (nearest.centroids(points[:, half], 64) for half in (slice(8), slice(8, None)))
+    l, r = nearest.closest(points[:, :8], left), nearest.closest(points[:, 8:], right)
+    sizes = np.zeros((64, 64), int)
+    np.add.at(sizes, (l, r), 1)
+    for q in points[:20]:
+        cells = nearest.best_cells(-(left @ q[:8]), -(right @ q[8:]), sizes, 0.48 * 3000)
+        visited = np.zeros((1, 64), bool)
+        met = 0
+        for a in {a for a, _ in cells}:
+            visited[:] = False
+            visited[0, [b for x, b in cells if x == a]] = True
+            met += np.isfinite(nearest.visited_products(q[None], points[l == a], r[l == a], visited)).sum()
+        assert 0.45 * 3000 < met < 0.5 * 3000
