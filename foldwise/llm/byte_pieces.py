@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from foldwise.llm.tables import stored
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BETWEEN = b"\xff"  # between words; no text has this byte
 STRETCH = 1 << 20  # characters cut into words at once
-BLOCK = 6 << 20    # characters after which documents stop sharing a list of words
+BLOCK = 16 << 20   # characters after which documents stop sharing a list of words
 PARTS, PART_BYTES = 32, 64 << 20  # groups that distinct words are dealt to: at least so many, and one more for so much text
 
 
@@ -47,11 +48,11 @@ def words_of(text: str, split: regex.Pattern, edge: regex.Pattern) -> Iterator[p
 
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers with their low bytes first, then the next ones, which compress to little."""
-    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 9)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().view(np.int32)
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().view(np.int32)
 
 
 def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
@@ -89,7 +90,7 @@ def word_blocks(docs: DataFrame, pattern: str, parts: int) -> DataFrame:
             yield rows(1, ids=pa.ListArray.from_arrays([0, len(ids)], ids), places=pa.array([packed(rank[places])]),
                        lengths=pa.array([[sum(map(len, text)) for text in texts]], pa.list_(pa.int32())))
             yield rows(len(own), part=pa.array(own), at=pa.array([packed(np.diff(at, prepend=0)) for at in lists], pa.binary()),
-                       words=pa.array([zlib.compress(BETWEEN.join(words[at]), 1) for at in lists], pa.binary()))
+                       words=pa.array([zstandard.compress(BETWEEN.join(words[at]), 9) for at in lists], pa.binary()))
 
         for batch in batches:
             texts, held, start = [], 0, 0
@@ -117,7 +118,7 @@ def word_ids(lists: DataFrame, ranks_file: str) -> DataFrame:
         merged = lru_cache(None)(lambda word: encoding.encode_ordinary(word.decode()))
         rows = []
         for words in part["words"]:
-            ids = [merged(word) for word in zlib.decompress(words.as_py()).split(BETWEEN)]
+            ids = [merged(word) for word in zstandard.decompress(words.as_py()).split(BETWEEN)]
             rows.append((packed(np.array(list(map(len, ids)))), packed(np.array(list(chain.from_iterable(ids))))))
         return pa.table({"held_in": part["block"], "at": part["at"], "sizes": pa.array([r[0] for r in rows], pa.binary()),
                          "token_ids": pa.array([r[1] for r in rows], pa.binary())})
