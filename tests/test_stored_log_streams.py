@@ -37,3 +37,9 @@ def test_positions_go_on_from_file_to_file(spark, folder):
 def test_summary(spark, folder):
     got = stream_jobs.incremental_summary(spark, folder)
     assert got.count() > 0 and rows(got) == rows(log_jobs.summarize_log(spark, folder))
+
+
+def test_deduplication(spark, folder):
+    got = stream_jobs.streaming_deduplicate_log(spark, folder)
+    assert sorted(r["copies"] for r in got.collect()) == [1, 1, 1, 1, 2]
+    assert len({r["row_pos"] for r in got.collect()}) == 5
