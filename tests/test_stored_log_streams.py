@@ -43,3 +43,9 @@ def test_deduplication(spark, folder):
     got = stream_jobs.streaming_deduplicate_log(spark, folder)
     assert sorted(r["copies"] for r in got.collect()) == [1, 1, 1, 1, 2]
     assert len({r["row_pos"] for r in got.collect()}) == 5
+
+
+def test_launch_progress(spark, folder):
+    got = {r["name"]: (r["records"], r["successes"], r["last_seen"].minute)
+           for r in stream_jobs.streaming_launch_progress(spark, folder).collect()}
+    assert got == {"a": (4, 4, 3), "b": (2, 1, 4)}
