@@ -49,3 +49,9 @@ def test_launch_progress(spark, folder):
     got = {r["name"]: (r["records"], r["successes"], r["last_seen"].minute)
            for r in stream_jobs.streaming_launch_progress(spark, folder).collect()}
     assert got == {"a": (4, 4, 3), "b": (2, 1, 4)}
+
+
+def test_validation(spark, folder):
+    got = stream_jobs.streaming_log_validation(spark, folder)
+    assert {r["row_pos"] for r in got.collect()} == set(range(6))
+    assert rows(got) == rows(log_jobs.validate_log(spark, folder))
