@@ -55,3 +55,8 @@ def test_validation(spark, folder):
     got = stream_jobs.streaming_log_validation(spark, folder)
     assert {r["row_pos"] for r in got.collect()} == set(range(6))
     assert rows(got) == rows(log_jobs.validate_log(spark, folder))
+
+
+def test_leaderboard(spark, folder):
+    best = stream_jobs.streaming_top_trials(spark, folder).orderBy("mean_dev_auc", ascending=False).first()
+    assert (best["name"], best["iteration"], round(best["mean_dev_auc"], 9)) == ("a", 2, 0.9)
