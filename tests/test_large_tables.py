@@ -1,6 +1,6 @@
 """Joins that must stay cheap when tables grow.  All rows are made up for the tests."""
 
-from foldwise.operators import features
+from foldwise.operators import features, metrics
 
 
 def plan(df, capsys):
@@ -9,6 +9,16 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_segments_do_not_broadcast_customers(spark, capsys):
+    clean = spark.sql("select id % 4 as customerID, 1 as model_id, 0 as split, 1 as iteration, 'dev' as subset, "
+                      "cast(id % 2 as int) as label, 0.5D as score from range(8)")
+    customers = spark.sql("select id as customerID, if(id = 0, null, 'x') as a, concat('b', id % 2) as b from range(3)")
+    report = metrics.segment_report(clean, customers, ["a", "b"])
+    assert {(r["feature"], r["value"]): (r["n"], r["positives"]) for r in report.collect()} == {
+        ("a", None): (2, 0), ("a", "x"): (4, 2), ("b", "b0"): (4, 0), ("b", "b1"): (2, 2)}
+    assert "Broadcast" not in plan(report, capsys)
+
+
 def test_slots_are_found_without_shuffling_examples(spark, capsys):
     examples = spark.sql("select id as customerID, if(id % 3 = 0, null, concat('v', id % 3)) as a, if(id = 7, 'rare', 'often') as b, "
                          "false as is_validation, cast(id % 2 as int) as fold from range(20000)")
