@@ -1,6 +1,9 @@
-"""Joins that must stay cheap when tables grow.  All rows are made up for the tests."""
+"""Joins and metrics that must stay cheap when tables grow.  All rows are made up for the tests."""
 
-from foldwise.operators import features, metrics
+import pytest
+from pyspark.sql import functions as F
+
+from foldwise.operators import features, metrics, search
 
 
 def plan(df, capsys):
@@ -32,3 +35,24 @@ def test_slots_are_found_without_shuffling_examples(spark, capsys):
     slots = {(r["split"], r["column_name"]): r["slot"] for r in found.where("customerID = 7").collect()}
     assert slots == {(-1, "a"): 0, (0, "a"): 0, (1, "a"): 0, (-1, "b"): 1, (0, "b"): 1 if 7 % 2 != 0 else None, (1, "b"): None}
     assert found.where("customerID = 3 and column_name = 'a' and slot = 2").count() == 3
+
+
+def test_auc_of_fits_reads_each_score_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return i * 7 % 10 / 10
+
+    n = 400
+    scored = (spark.range(n, numPartitions=2).select(
+        F.col("id").alias("customerID"), (F.col("id") % 2).cast("int").alias("split"), F.lit("dev").alias("subset"),
+        F.lit(1).alias("iteration"), (F.col("id") % 3 == 0).cast("int").alias("label"), score("id").alias("score")))
+    got = {r["split"]: r["value"] for r in search.split_metrics(scored, ["auc"]).collect()}
+    for split in (0, 1):
+        rows = [(i * 7 % 10 / 10, i % 3 == 0) for i in range(split, n, 2)]
+        positives, negatives = [s for s, y in rows if y], [s for s, y in rows if not y]
+        wins = sum((p > q) + (p == q) / 2 for p in positives for q in negatives)
+        assert got[split] == pytest.approx(wins / len(positives) / len(negatives))
+    assert calls.value == n
