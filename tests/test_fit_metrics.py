@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.operators import fit_metrics
+from foldwise.operators import fit_metrics, search
 
 
 def test_fits_are_measured_from_few_packed_rows(spark):
@@ -32,3 +32,22 @@ def test_fits_are_measured_from_few_packed_rows(spark):
         assert got[fit]["binary_logloss"] == pytest.approx(-np.log(np.where(y == 1, chance, 1 - chance)).mean())
         assert got[fit]["binary_error"] == pytest.approx(((s > 0.5) != y).mean()) and got[fit]["n"] == n
     assert got[2]["auc"] is None
+
+
+def test_boosted_cross_validation_applies_its_trees_once(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return i % 7 / 7
+
+    def staged(model, rows):
+        return rows.withColumn("iteration", F.lit(1)).withColumn("score", score("customerID"))
+
+    monkeypatch.setattr(search.models, "fit_gbt", lambda *_: None)
+    monkeypatch.setattr(search.models, "staged_scores", staged)
+    data = spark.range(90).select(F.col("id").alias("customerID"), F.lit(-1).alias("split"), F.lit("train").alias("subset"),
+                                  (F.col("id") % 2).cast("int").alias("label"))
+    assert search.cross_validate_boosting(data, {}, splits=(-1,)).count() == 6
+    assert calls.value == 90
