@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+import zstandard
 
 from foldwise.llm import byte_pieces, jobs
 from foldwise.llm.divergence import divergence
@@ -94,6 +95,14 @@ def test_byte_pieces_equal_the_tokenizers_own(spark, tmp_path, monkeypatch):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_word_positions_are_packed_whole_and_small():
+    drawn = np.exp(np.random.default_rng(3).uniform(0, 12.5, 300_000)).astype(np.int64) - 1  # few words are common, most are rare
+    for numbers in (drawn, np.array([0, 191, 192, 447, 448, 16_319, 16_320, 2 ** 31 - 1]), np.array([], np.int64)):
+        assert byte_pieces.unpacked(byte_pieces.packed(numbers)).tolist() == numbers.tolist()
+    planes = zstandard.compress(drawn.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 9)
+    assert len(byte_pieces.packed(drawn)) < 0.97 * len(planes)
+
+
 def test_ids_without_a_token_decode_to_null(spark):
     rows = [(1, [0, 1]), (2, [0, 60_000]), (3, None), (4, [])]
     found = byte_pieces.byte_decoded(spark.createDataFrame(rows, "id long, ids array<int>"), jobs.byte_ranks()).collect()
