@@ -84,6 +84,28 @@ def test_stopped_search_fits_only_what_its_log_lacks(spark, scratch):
     assert all(r["error"] == "ValueError: this trial cannot be fitted" for r in log if not r["success"])
 
 
+def test_trials_under_way_share_their_passes_and_are_logged_one_by_one(spark, scratch):
+    asked = []
+
+    def curves(runs):
+        asked.append([run["experiment_id"] for run in runs])
+        if any(run["experiment_id"] == 3 for run in runs):
+            raise ValueError("this trial cannot be fitted")
+        return spark.createDataFrame([(i, -1, "train", 1, "auc", run["experiment_id"] / 10) for i, run in enumerate(runs)],
+                                     "run int, split int, subset string, iteration int, metric string, value double"), {1: "no optimum"}
+
+    runs = [{"name": "t", "experiment_id": i, "params": {"seed": i}} for i in range(4)]
+    log_path = os.path.join(scratch, "log")
+    search.logged_search(spark, log_path, runs[:1], lambda own: (curves(own)[0], {}), together=True)
+    search.logged_search(spark, log_path, runs, lambda own: curves(own) if len(own) > 1 else (curves(own)[0], {}), parallelism=2, together=True)
+    assert asked == [[0], [1, 2], [3]] + [[3]]
+    log = {r["experiment_id"]: r for r in read_log(spark, log_path, fmt="json").collect()}
+    assert {i: (r["success"], r["error"]) for i, r in log.items()} == {
+        0: (True, None), 1: (True, None), 2: (False, "no optimum"), 3: (False, "ValueError: this trial cannot be fitted")}
+    assert log[0]["whole_train_auc"] == [0.0] and log[1]["whole_train_auc"] == [0.1]
+    assert len(os.listdir(log_path)) == 4
+
+
 def test_logistic_search_records_failures_without_losing_runs(spark):
     runs = [{"name": "t", "experiment_id": i, "params": {"clf__c": c, "clf__random_state": i}} for i, c in enumerate((1.0, -1.0, 1.0))]
     data = model_jobs.fit_table(spark, SMALL)
