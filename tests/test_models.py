@@ -37,6 +37,23 @@ def test_every_coefficient_is_at_the_optimum(spark):
         np.testing.assert_allclose(fit.beta, best, rtol=1e-5, atol=1e-7)
 
 
+def test_a_pass_shuffles_one_row_per_task_and_fit(spark, monkeypatch):
+    rows = spark.range(400, numPartitions=4).selectExpr(
+        "int(id % 2) AS split", "array(double(id % 7), double(id % 3)) AS features", "int(id % 5 = 0) AS label")
+    grouped, group = [], type(rows).groupBy
+    monkeypatch.setattr(type(rows), "groupBy", lambda df, *by: grouped.append(df) or group(df, *by))
+    fits = [logistic.LogisticFit(class_weight=weight, split=split) for weight in (1.0, 3.0) for split in (0, 1)]
+    found = logistic.sums_at(rows, fits, {i: np.array([0.1, -0.2, 0.3]) for i in range(4)})
+    assert grouped[0].count() == 4 * 4
+    own = rows.toPandas()
+    for i, fit in enumerate(fits):
+        part = own[own["split"] == fit.split]
+        x, y = np.hstack([np.stack(part["features"]), np.ones((len(part), 1))]), part["label"].to_numpy()
+        p, w = 1 / (1 + np.exp(-x @ [0.1, -0.2, 0.3])), np.where(y == 1, fit.class_weight, 1.0)
+        np.testing.assert_allclose(found[i][1:4], x.T @ (w * (p - y)))
+        np.testing.assert_allclose(found[i][4:].reshape(3, 3), (x * (w * p * (1 - p))[:, None]).T @ x)
+
+
 def test_cross_validation_layout(spark):
     raw = read_table(spark, os.path.join(DATA_ROOT, "sf0.001"), "subscribers")
     data = search.fit_data(dataset.prepare_examples(raw)).checkpoint()
